@@ -23,9 +23,19 @@ def hours_between(later: Column, earlier: Column) -> Column:
     )
 
 
+def seconds_between(later: Column, earlier: Column) -> Column:
+    """Whole seconds from ``earlier`` to ``later`` on the wall clock (sub-second parts ignored)."""
+
+    def clock(ts: Column) -> Column:
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+    return F.datediff(F.to_date(later), F.to_date(earlier)).cast("bigint") * 86400 + clock(later) - clock(earlier)
+
+
 def elapsed_hours(later: Column, earlier: Column) -> Column:
     """Whole hours elapsed between two times, rounded toward zero."""
-    return F.timestampdiff("HOUR", earlier, later)
+    secs = seconds_between(later, earlier)
+    return F.when(secs >= 0, F.floor(secs / 3600)).otherwise(-F.floor(-secs / 3600))
 
 
 def months_between_calendar(later: Column, earlier: Column) -> Column:

@@ -34,13 +34,17 @@ def country_lookup(country_code: DataFrame) -> DataFrame:
 
 
 def cross_border_transactions(
-    transactions: DataFrame, users: DataFrame, country_code: DataFrame
+    transactions: DataFrame, users: DataFrame, country_code: DataFrame, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Completed transactions at known merchant countries, tagged national or international."""
+    """Completed transactions at known merchant countries, tagged national or international.
+
+    ``keep`` names further transaction columns to carry along (for example
+    ``created_date`` for monthly reports).
+    """
     tagged = (
         completed(transactions)
         .filter(F.col("ea_merchant_country").isNotNull())
-        .select("transaction_id", "user_id", "amount_usd", "ea_merchant_country")
+        .select("transaction_id", "user_id", "amount_usd", "ea_merchant_country", *keep)
         .join(country_lookup(country_code), F.col("ea_merchant_country") == F.col("_alpha_3"), "inner")
         .join(users.select("user_id", F.col("country").alias("home_country")), "user_id", "left")
     )
@@ -66,6 +70,7 @@ def cross_border_transactions(
             "is_international",
             "national_amount",
             "international_amount",
+            *keep,
         )
     )
 

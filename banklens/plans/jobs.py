@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from banklens.operators import quality, reports
 from banklens.plans.products import Lifecycle
 from banklens.sources.schemas import Tables
 
@@ -76,3 +77,146 @@ def engagement_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def engagement_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle(spark, tables_dir).engagement_score
+
+
+# Reports
+def referral_conversion_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.referral_conversion_by_cohort(Tables(spark, tables_dir).users)
+
+
+def activation_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.activation_by_cohort(lifecycle(spark, tables_dir).user_profile)
+
+
+def top_spenders_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.top_spenders_by_country(t.transactions, t.users)
+
+
+def top_merchant_countries_by_home_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_merchant_countries_by_home_country(lifecycle(spark, tables_dir).cross_border_transactions)
+
+
+def declined_rate_by_merchant_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.declined_rate_by_merchant_country(Tables(spark, tables_dir).transactions)
+
+
+def transaction_state_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.transaction_state_mix(Tables(spark, tables_dir).transactions)
+
+
+def user_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.user_monthly_spend(Tables(spark, tables_dir).transactions)
+
+
+def rolling_30d_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.rolling_30d_spend(Tables(spark, tables_dir).transactions)
+
+
+def inactivity_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.inactivity_episodes(Tables(spark, tables_dir).transactions)
+
+
+def silent_churn_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    life = lifecycle(spark, tables_dir)
+    return reports.silent_churn_returns(life.tables.transactions, life.churn_threshold)
+
+
+def churn_rate_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.churn_rate_by_cohort(lifecycle(spark, tables_dir).churn_labels)
+
+
+def churn_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    life = lifecycle(spark, tables_dir)
+    return reports.churn_rate_by_segment(life.churn_labels, life.user_profile)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.cohort_retention(t.users, t.transactions)
+
+
+def monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_active_users(Tables(spark, tables_dir).transactions)
+
+
+def monthly_spend_by_merchant_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_spend_by_merchant_country(lifecycle(spark, tables_dir).dated_cross_border_transactions)
+
+
+def cross_border_share_by_home_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cross_border_share_by_home_country(lifecycle(spark, tables_dir).cross_border_transactions)
+
+
+def engagement_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.engagement_by_segment(lifecycle(spark, tables_dir).engagement_score)
+
+
+def engagement_score_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.score_deciles(lifecycle(spark, tables_dir).engagement_score)
+
+
+def notification_reason_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    life = lifecycle(spark, tables_dir)
+    return quality.notification_reason_effectiveness(life.timeline, life.tables.notifications, life.bucket_minutes)
+
+
+def notification_channel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.notification_channel_summary(Tables(spark, tables_dir).notifications)
+
+
+def cohort_engagement_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    life = lifecycle(spark, tables_dir)
+    return reports.cohort_engagement_trend(life.engagement_score, life.churn_labels)
+
+
+def optin_engagement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    life = lifecycle(spark, tables_dir)
+    return reports.optin_engagement_summary(life.user_profile, life.engagement_score, life.churn_labels)
+
+
+def device_mix_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.device_mix_by_country(lifecycle(spark, tables_dir).users_with_devices)
+
+
+# Data quality
+def orphan_reference_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.orphan_reference_report(
+        t.users,
+        devices=t.devices,
+        transactions=t.transactions,
+        notifications=t.notifications,
+        user_changes=t.user_changes,
+    )
+
+
+def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.duplicate_delivery_report(
+        users=t.users,
+        devices=t.devices,
+        transactions=t.transactions,
+        notifications=t.notifications,
+        user_changes=t.user_changes,
+        country_code=t.country_code,
+    )
+
+
+def transactions_before_signup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.transactions_before_signup(t.users, t.transactions)
+
+
+def merchant_country_code_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.merchant_country_code_issues(t.transactions, t.country_code)
+
+
+def heavy_user_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.heavy_user_report(Tables(spark, tables_dir).transactions)
+
+
+def timeline_tie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    life = lifecycle(spark, tables_dir)
+    return quality.timeline_tie_report(life.timeline, life.bucket_minutes)

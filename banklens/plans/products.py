@@ -58,6 +58,11 @@ class Lifecycle:
         t = self.tables
         return spend.cross_border_transactions(t.transactions, t.users, t.country_code)
 
+    @cached_property
+    def dated_cross_border_transactions(self) -> DataFrame:
+        t = self.tables
+        return spend.cross_border_transactions(t.transactions, t.users, t.country_code, keep=("created_date",))
+
     @cached_property
     def spend_split(self) -> DataFrame:
         return spend.spend_shares(self.cross_border_transactions)

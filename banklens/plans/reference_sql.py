@@ -7,26 +7,55 @@ to each operator.
 
 from __future__ import annotations
 
-from banklens.operators import churn, engagement, profile, scoring, spend, timeline
+from banklens.operators import churn, engagement, profile, quality, reports, scoring, spend, timeline
 
 
-def core_sql() -> dict[str, str]:
+def all_sql() -> dict[str, str]:
+    prof = profile.USER_PROFILE_SQL
+    threshold = churn.CHURN_THRESHOLD_SQL
+    labels = churn.churn_labels_sql(threshold, prof)
     kpis = engagement.engagement_kpis_sql(
-        engagement.NOTIFICATION_RESPONSE_METRICS_SQL, profile.USER_PROFILE_SQL, spend.FOREIGN_COUNTRY_COUNT_SQL
+        engagement.NOTIFICATION_RESPONSE_METRICS_SQL, prof, spend.FOREIGN_COUNTRY_COUNT_SQL
     )
+    score = scoring.engagement_score_sql(kpis, prof)
     return {
         "spend_split": spend.SPEND_SPLIT_SQL,
         "cross_border_transactions": spend.CROSS_BORDER_TRANSACTIONS_SQL,
         "foreign_country_count": spend.FOREIGN_COUNTRY_COUNT_SQL,
-        "user_profile": profile.USER_PROFILE_SQL,
+        "user_profile": prof,
         "timeline_transitions": timeline.TIMELINE_TRANSITIONS_SQL,
-        "churn_threshold": churn.CHURN_THRESHOLD_SQL,
-        "churn_labels": churn.churn_labels_sql(churn.CHURN_THRESHOLD_SQL, profile.USER_PROFILE_SQL),
+        "churn_threshold": threshold,
+        "churn_labels": labels,
         "notification_response_metrics": engagement.NOTIFICATION_RESPONSE_METRICS_SQL,
         "engagement_kpis": kpis,
-        "engagement_score": scoring.engagement_score_sql(kpis, profile.USER_PROFILE_SQL),
+        "engagement_score": score,
+        "referral_conversion_by_cohort": reports.REFERRAL_CONVERSION_BY_COHORT_SQL,
+        "activation_by_cohort": reports.activation_by_cohort_sql(prof),
+        "top_spenders_by_country": reports.TOP_SPENDERS_BY_COUNTRY_SQL,
+        "top_merchant_countries_by_home_country": reports.TOP_MERCHANT_COUNTRIES_BY_HOME_COUNTRY_SQL,
+        "declined_rate_by_merchant_country": reports.DECLINED_RATE_BY_MERCHANT_COUNTRY_SQL,
+        "transaction_state_mix": reports.TRANSACTION_STATE_MIX_SQL,
+        "user_monthly_spend": reports.USER_MONTHLY_SPEND_SQL,
+        "rolling_30d_spend": reports.ROLLING_30D_SPEND_SQL,
+        "inactivity_episodes": reports.INACTIVITY_EPISODES_SQL,
+        "silent_churn_returns": reports.silent_churn_returns_sql(threshold),
+        "churn_rate_by_cohort": reports.churn_rate_by_cohort_sql(labels),
+        "churn_rate_by_segment": reports.churn_rate_by_segment_sql(labels, prof),
+        "cohort_retention": reports.COHORT_RETENTION_SQL,
+        "monthly_active_users": reports.MONTHLY_ACTIVE_USERS_SQL,
+        "monthly_spend_by_merchant_country": reports.MONTHLY_SPEND_BY_MERCHANT_COUNTRY_SQL,
+        "cross_border_share_by_home_country": reports.CROSS_BORDER_SHARE_BY_HOME_COUNTRY_SQL,
+        "engagement_by_segment": reports.engagement_by_segment_sql(score),
+        "engagement_score_deciles": reports.engagement_score_deciles_sql(score),
+        "notification_reason_effectiveness": quality.NOTIFICATION_REASON_EFFECTIVENESS_SQL,
+        "notification_channel_summary": reports.NOTIFICATION_CHANNEL_SUMMARY_SQL,
+        "cohort_engagement_trend": reports.cohort_engagement_trend_sql(score, labels),
+        "optin_engagement_summary": reports.optin_engagement_summary_sql(prof, score, labels),
+        "device_mix_by_country": reports.DEVICE_MIX_BY_COUNTRY_SQL,
+        "orphan_reference_report": quality.ORPHAN_REFERENCE_REPORT_SQL,
+        "duplicate_delivery_report": quality.DUPLICATE_DELIVERY_REPORT_SQL,
+        "transactions_before_signup": quality.TRANSACTIONS_BEFORE_SIGNUP_SQL,
+        "merchant_country_code_issues": quality.MERCHANT_COUNTRY_CODE_ISSUES_SQL,
+        "heavy_user_report": quality.HEAVY_USER_REPORT_SQL,
+        "timeline_tie_report": quality.TIMELINE_TIE_REPORT_SQL,
     }
-
-
-def all_sql() -> dict[str, str]:
-    return core_sql()
