@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from banklens.functions.dates import months_between_calendar
@@ -35,37 +35,31 @@ def churn_threshold(events: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINU
     percentile gap is the one at position ``n - floor(n/5)`` of the gaps sorted
     ascending with NULLs first; it is 0 when ``n < 4`` or that gap is NULL.
 
-    The order statistic is found on a per-user histogram of gap values (user, gap,
-    count) with a running count, so its size is bounded by the number of distinct
-    gaps of a user, never by their row count.
+    Everything is read off one per-user histogram of gap values (user, gap, count;
+    NULL gaps form their own entry, sorted first) with a running count, so its size
+    is bounded by the number of distinct gaps of a user, never by their row count.
     """
     linked = linked_timeline(events, bucket_minutes).select(
         "user_id", "events", F.col("hours_since_last_activity").alias("gap")
     )
-    has_gap = F.col("gap").isNotNull()
-    per_user = linked.groupBy("user_id").agg(
-        F.sum("events").alias("n"),
-        F.sum(F.when(~has_gap, F.col("events")).otherwise(0)).alias("_null_gaps"),
-        F.sum(F.when(has_gap, F.col("gap") * F.col("events"))).alias("_gap_sum"),
-        F.sum(F.when(has_gap, F.col("events")).otherwise(0)).alias("_gap_count"),
-    )
-    histogram = linked.filter(has_gap).groupBy("user_id", "gap").agg(F.sum("events").alias("_cnt"))
-    running = histogram.withColumn(
-        "_upto",
-        F.sum("_cnt").over(
-            Window.partitionBy("user_id").orderBy("gap").rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    target = per_user.select(
+    histogram = linked.groupBy("user_id", "gap").agg(F.sum("events").alias("_cnt"))
+    per_user = Window.partitionBy("user_id")
+    ordered = per_user.orderBy(F.col("gap").asc_nulls_first())
+    positioned = histogram.select(
         "user_id",
-        (F.col("n") - F.floor(F.col("n") / 5) - F.col("_null_gaps")).alias("_k"),
-    )
-    picked = (
-        running.join(target, "user_id", "inner")
-        .filter((F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_cnt") < F.col("_k")))
-        .select("user_id", F.col("gap").alias("_p80_gap"))
+        "gap",
+        "_cnt",
+        F.sum("_cnt").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
+        F.sum("_cnt").over(per_user).alias("_n"),
+    ).withColumn("_k", F.col("_n") - F.floor(F.col("_n") / 5))
+    at_k = (F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_cnt") < F.col("_k"))
+    has_gap = F.col("gap").isNotNull()
+    stats = positioned.groupBy("user_id").agg(
+        F.max("_n").alias("n"),
+        F.max(F.when(at_k, F.col("gap"))).alias("_p80_gap"),
+        F.sum(F.when(has_gap, F.col("gap") * F.col("_cnt"))).alias("_gap_sum"),
+        F.sum(F.when(has_gap, F.col("_cnt"))).alias("_gap_count"),
     )
-    stats = per_user.join(picked, "user_id", "left")
     p80 = (
         F.when(F.col("n") < 4, F.lit(0.0))
         .when(F.col("_p80_gap").isNull(), F.lit(0.0))
@@ -89,20 +83,23 @@ def churn_labels(
     threshold: DataFrame,
     profile: DataFrame,
     users: DataFrame,
-    as_of: dt.date = AS_OF,
-    cutoff: dt.date = CUTOFF,
+    as_of: dt.date | Column = AS_OF,
+    cutoff: dt.date | Column = CUTOFF,
 ) -> DataFrame:
     """Churn date, time to churn and label per user of ``threshold``.
 
     ``profile`` supplies ``last_action_date`` and ``cohort`` and ``users`` the
-    sign-up time; both are NULL for user ids absent from users.
+    sign-up time; both are NULL for user ids absent from users. ``as_of`` and
+    ``cutoff`` are dates, or columns when every row carries its own.
     """
+    as_of = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    cutoff = cutoff if isinstance(cutoff, Column) else F.lit(cutoff)
     base = threshold.join(
         profile.select("user_id", "last_action_date", "cohort"), "user_id", "left"
     ).join(users.select("user_id", "created_date"), "user_id", "left")
     churned_date = F.date_add(F.col("last_action_date"), round_half_away_int(F.col("threshold_days")))
     signup = F.to_date("created_date")
-    cutoff_lit = F.lit(cutoff)
+    cutoff_lit = cutoff
     dated = base.withColumn("churned_date", churned_date)
     days = F.datediff(F.col("churned_date"), signup)
     month = (
@@ -122,7 +119,7 @@ def churn_labels(
         "user_id",
         F.col("p80_days").alias("_80th_percentile"),
         F.col("mean_days").alias("avg_day_between_transaction"),
-        F.datediff(F.lit(as_of), F.col("last_action_date")).alias("days_since_last_transaction"),
+        F.datediff(as_of, F.col("last_action_date")).alias("days_since_last_transaction"),
         "churned_date",
         "created_date",
         "last_action_date",

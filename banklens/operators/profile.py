@@ -59,6 +59,18 @@ def activity_summary(transactions: DataFrame) -> DataFrame:
     )
 
 
+def activity_dates(users: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per users row: sign-up cohort and last completed transaction date.
+
+    The two profile columns that churn labelling needs, without the rest of the
+    profile's joins.
+    """
+    last = activity_summary(transactions).select("user_id", "last_action_date")
+    return users.select("user_id", signup_cohort(F.col("created_date")).alias("cohort")).join(
+        last, "user_id", "left"
+    )
+
+
 def notification_count(notifications: DataFrame) -> DataFrame:
     """Notification rows per user, any status."""
     return notifications.groupBy("user_id").agg(F.count(F.lit(1)).alias("notif_count"))

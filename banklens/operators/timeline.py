@@ -13,7 +13,7 @@ are cut into fixed time buckets:
 1. ``events -> instants``: a grouped count on (user, time); identical copies
    collapse map-side, however many there are.
 2. Inside each (user, bucket) a window numbers the instants and reads the previous
-   instant with a one-step range frame.
+   instant with ``lag``; the same window gives the bucket's size and last instant.
 3. A per-bucket summary (event count, last instant) is small: at most one row per
    user and bucket, bounded by the time span, not by the row count. A per-user
    window over it gives each bucket the events before it and the last instant of
@@ -99,7 +99,10 @@ def link_instants(instants: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINU
     minute = hour_index(F.col("created_date")) * 60 + F.minute("created_date")
     keyed = instants.withColumn("_bucket", F.floor(minute / bucket_minutes))
 
-    by_time = Window.partitionBy("user_id", "_bucket").orderBy("created_date")
+    in_bucket = Window.partitionBy("user_id", "_bucket")
+    by_time = in_bucket.orderBy("created_date")
+    whole = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last = F.struct("created_date", "events", "only_type", "only_reason")
     local = keyed.select(
         "*",
         F.row_number().over(by_time).alias("_no"),
@@ -108,13 +111,13 @@ def link_instants(instants: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINU
         F.lag("events").over(by_time).alias("_prev_events_local"),
         F.lag("only_type").over(by_time).alias("_prev_type_local"),
         F.lag("only_reason").over(by_time).alias("_prev_reason_local"),
+        F.sum("events").over(whole).alias("_bucket_events"),
+        F.last(last).over(whole).alias("_last"),
     )
 
-    last = F.struct("created_date", "events", "only_type", "only_reason")
-    summary = keyed.groupBy("user_id", "_bucket").agg(
-        F.sum("events").alias("_bucket_events"),
-        F.max_by(last, F.col("created_date")).alias("_last"),
-    )
+    # One summary row per (user, bucket), read off the rows already partitioned by
+    # that key; the per-user window then runs on at most one row per bucket.
+    summary = local.filter(F.col("_no") == 1).select("user_id", "_bucket", "_bucket_events", "_last")
     by_bucket = Window.partitionBy("user_id").orderBy("_bucket")
     carried = summary.select(
         "user_id",
@@ -126,7 +129,7 @@ def link_instants(instants: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINU
         F.lag("_last").over(by_bucket).alias("_prev_last"),
     )
 
-    joined = local.join(carried, ["user_id", "_bucket"], "inner")
+    joined = local.drop("_bucket_events", "_last").join(carried, ["user_id", "_bucket"], "inner")
     first = F.col("_no") == 1
     prev_ts = F.when(first, F.col("_prev_last.created_date")).otherwise(F.col("_prev_ts_local"))
     prev_events = F.when(first, F.col("_prev_last.events")).otherwise(F.col("_prev_events_local"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from banklens.operators import quality, reports
+from banklens.operators import history, quality, reports, sketches, survival
+from banklens.plans import products
 from banklens.plans.products import Lifecycle
 from banklens.sources.schemas import Tables
 
@@ -220,3 +221,50 @@ def heavy_user_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def timeline_tie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     life = lifecycle(spark, tables_dir)
     return quality.timeline_tie_report(life.timeline, life.bucket_minutes)
+
+
+# Approximate and sampled summaries
+def approx_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_monthly_active_users(Tables(spark, tables_dir).transactions)
+
+
+def approx_amount_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_amount_quantiles_by_type(Tables(spark, tables_dir).transactions)
+
+
+def approx_distinct_merchant_cities_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sketches.approx_distinct_merchant_cities_by_country(t.transactions, t.country_code)
+
+
+def approx_top_merchant_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_top_merchant_cities(Tables(spark, tables_dir).transactions)
+
+
+def sampled_completed_count_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.sampled_completed_count_by_month(Tables(spark, tables_dir).transactions)
+
+
+# Survival and history
+def survival_curve_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return survival.survival_curve_by_cohort(lifecycle(spark, tables_dir).churn_labels)
+
+
+def churn_label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return products.churn_label_history(t.users, t.transactions, t.notifications)
+
+
+def apply_user_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return history.apply_user_changes(t.users, t.user_changes)
+
+
+def user_settings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return history.user_settings_history(t.users, t.user_changes)
+
+
+def plan_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return history.plan_transition_counts(history.user_settings_history(t.users, t.user_changes))

@@ -92,8 +92,13 @@ class Lifecycle:
 
     @cached_property
     def churn_labels(self) -> DataFrame:
+        t = self.tables
         return churn_ops.churn_labels(
-            self.churn_threshold, self.user_profile, self.tables.users, self.as_of, self.cutoff
+            self.churn_threshold,
+            profile.activity_dates(t.users, t.transactions),
+            t.users,
+            self.as_of,
+            self.cutoff,
         )
 
     # Engagement
@@ -131,3 +136,81 @@ class Lifecycle:
         if name not in PRODUCTS:
             raise KeyError(name)
         return getattr(self, name)
+
+
+def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
+    """First days of every month from ``first`` through ``last``."""
+    out, y, m = [], first.year, first.month
+    while dt.date(y, m, 1) <= last:
+        out.append(dt.date(y, m, 1))
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+HISTORY_FIRST_CUTOFF = dt.date(2018, 2, 1)
+HISTORY_LAST_CUTOFF = dt.date(2019, 5, 1)
+HISTORY_AS_OF_DAYS = 15
+
+
+def churn_label_history(
+    users: DataFrame,
+    transactions: DataFrame,
+    notifications: DataFrame,
+    cutoffs: list[dt.date] | None = None,
+    as_of_days: int = HISTORY_AS_OF_DAYS,
+    bucket_minutes: int = timeline.DEFAULT_BUCKET_MINUTES,
+) -> DataFrame:
+    """Churn labels recomputed at each cutoff from the rows created before its as-of date.
+
+    All cutoffs run in one plan: every row is copied once per cutoff whose as-of
+    date it precedes, and the customer key becomes the pair (cutoff, user). Each
+    step then groups, windows and joins on that pair exactly as it does on a plain
+    user id, so the cutoffs never see each other's rows.
+    """
+    from pyspark.sql import functions as F
+
+    cutoffs = cutoffs or month_starts(HISTORY_FIRST_CUTOFF, HISTORY_LAST_CUTOFF)
+    all_cutoffs = F.array(*[F.lit(c) for c in cutoffs])
+
+    def per_cutoff(df: DataFrame) -> DataFrame:
+        kept = F.filter(
+            all_cutoffs,
+            lambda c: F.col("created_date") < F.date_add(c, as_of_days).cast("timestamp_ntz"),
+        )
+        return (
+            df.withColumn("_cutoff", F.explode(kept))
+            .withColumn("user_id", F.struct(F.col("_cutoff").alias("cutoff"), F.col("user_id").alias("id")))
+            .drop("_cutoff")
+        )
+
+    u, t, n = per_cutoff(users), per_cutoff(transactions), per_cutoff(notifications)
+    threshold = churn_ops.churn_threshold(churn_ops.churn_events(u, t, n), bucket_minutes)
+    cutoff = F.col("user_id.cutoff")
+    labels = churn_ops.churn_labels(
+        threshold, profile.activity_dates(u, t), u, as_of=F.date_add(cutoff, as_of_days), cutoff=cutoff
+    )
+    present = labels.join(u.select("user_id"), "user_id", "left_semi")
+    return present.select(
+        F.col("user_id.cutoff").alias("cutoff"),
+        F.col("user_id.id").alias("user_id"),
+        "churned_date",
+        "days_since_last_transaction",
+        "churned",
+    )
+
+
+def churn_label_history_sql(labels_sql: str, cutoffs: list[dt.date] | None = None, as_of_days: int = 15) -> str:
+    """Reference SQL: one filtered run of the churn-label SQL per cutoff."""
+    cutoffs = cutoffs or month_starts(HISTORY_FIRST_CUTOFF, HISTORY_LAST_CUTOFF)
+    parts = []
+    for c in cutoffs:
+        as_of = c + dt.timedelta(days=as_of_days)
+        sql = labels_sql.replace("DATE '2019-05-16'", f"DATE '{as_of}'").replace("DATE '2019-05-01'", f"DATE '{c}'")
+        parts.append(
+            f"""SELECT DATE '{c}' AS cutoff, user_id, churned_date, days_since_last_transaction, churned FROM (
+  WITH users AS (SELECT * FROM main.users WHERE created_date < TIMESTAMP '{as_of}'),
+       transactions AS (SELECT * FROM main.transactions WHERE created_date < TIMESTAMP '{as_of}'),
+       notifications AS (SELECT * FROM main.notifications WHERE created_date < TIMESTAMP '{as_of}')
+  SELECT * FROM ({sql}) WHERE user_id IN (SELECT user_id FROM users))"""
+        )
+    return "\nUNION ALL\n".join(parts)

@@ -7,7 +7,8 @@ to each operator.
 
 from __future__ import annotations
 
-from banklens.operators import churn, engagement, profile, quality, reports, scoring, spend, timeline
+from banklens.operators import churn, engagement, history, profile, quality, reports, scoring, spend, survival, timeline
+from banklens.plans import products
 
 
 def all_sql() -> dict[str, str]:
@@ -58,4 +59,9 @@ def all_sql() -> dict[str, str]:
         "merchant_country_code_issues": quality.MERCHANT_COUNTRY_CODE_ISSUES_SQL,
         "heavy_user_report": quality.HEAVY_USER_REPORT_SQL,
         "timeline_tie_report": quality.TIMELINE_TIE_REPORT_SQL,
+        "survival_curve_by_cohort": survival.survival_curve_by_cohort_sql(labels),
+        "churn_label_history": products.churn_label_history_sql(labels),
+        "apply_user_changes": history.APPLY_USER_CHANGES_SQL,
+        "user_settings_history": history.USER_SETTINGS_HISTORY_SQL,
+        "plan_transition_counts": history.plan_transition_counts_sql(history.USER_SETTINGS_HISTORY_SQL),
     }

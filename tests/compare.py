@@ -24,6 +24,7 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
         s = df[c].reset_index(drop=True)
         if not pd.api.types.is_datetime64_any_dtype(s):
             s = s.astype(object).where(s.notna(), None)
+            s = s.map(lambda v: None if isinstance(v, (float, np.floating)) and np.isnan(v) else v)
         if s.map(lambda v: isinstance(v, decimal.Decimal)).any():
             s = s.map(lambda v: None if v is None else float(v))
         if pd.api.types.is_datetime64_any_dtype(s):
@@ -69,7 +70,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rtol: float =
             ok = np.isclose(xf, yf, rtol=rtol, atol=1e-9, equal_nan=True)
         else:
             def canon(v):
-                if v is None:
+                if v is None or (isinstance(v, (float, np.floating)) and np.isnan(v)):
                     return None
                 if isinstance(v, (int, float, np.integer, np.floating)):
                     return float(v)
