@@ -58,3 +58,8 @@ def hour_start(ts: Column) -> Column:
 def hour_index(ts: Column) -> Column:
     """Hours since 1970-01-01 00:00 on the wall clock; used to bucket events in time."""
     return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(ts)
+
+
+def ntz_literal(value) -> Column:
+    """A zone-free timestamp literal from a Python datetime, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -67,3 +67,22 @@ def transactions_with_devices(transactions: DataFrame, devices: DataFrame) -> Da
     return transactions.join(device_per_user(devices), "user_id", "left").select(
         *transactions.columns, "devices_type"
     )
+
+
+BUILD_TIMELINE_SQL = """
+SELECT user_id, created_date, NULL::VARCHAR AS transactions_type, NULL::VARCHAR AS reason, 'signup' AS event_source FROM users
+UNION ALL SELECT user_id, created_date, transactions_type, NULL, 'transaction' FROM transactions
+UNION ALL SELECT user_id, created_date, NULL, reason, 'notification' FROM notifications
+"""
+
+USERS_WITH_DEVICES_SQL = """
+SELECT u.*, d.devices_type
+FROM users u LEFT JOIN (SELECT user_id, MAX(devices_type) AS devices_type FROM devices GROUP BY user_id) d
+  ON d.user_id = u.user_id
+"""
+
+TRANSACTIONS_WITH_DEVICES_SQL = """
+SELECT t.*, d.devices_type
+FROM transactions t LEFT JOIN (SELECT user_id, MAX(devices_type) AS devices_type FROM devices GROUP BY user_id) d
+  ON d.user_id = t.user_id
+"""

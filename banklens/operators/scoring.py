@@ -118,3 +118,26 @@ SELECT r.user_id,
   p.devices_type, p.ratio_international
 FROM r CROSS JOIN mm LEFT JOIN p ON p.user_id = r.user_id
 """
+
+
+def feature_stats_sql(kpis_sql: str) -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, COUNT({c}) AS non_null, AVG({c}) AS mean, STDDEV_SAMP({c}) AS stddev FROM k"
+        for c in SCORED_FEATURES
+    )
+    return f"WITH k AS ({kpis_sql}) {parts}"
+
+
+def engagement_zscores_sql(kpis_sql: str) -> str:
+    def z(c: str, null_value: str) -> str:
+        return (
+            f"CASE WHEN k.{c} IS NULL THEN {null_value} "
+            f"WHEN s.sd_{c} IS NULL OR s.sd_{c} = 0 THEN 0.0 "
+            f"ELSE (k.{c} - s.m_{c}) / s.sd_{c} END"
+        )
+
+    stats = ", ".join(f"AVG({c}) AS m_{c}, STDDEV_SAMP({c}) AS sd_{c}" for c in SCORED_FEATURES)
+    cols = [(c, z(c, "0.0" if c in NULL_AS_ZERO else "NULL")) for c in SCORED_FEATURES]
+    select = ", ".join(f"{expr} AS {c}_score" for c, expr in cols)
+    raw = " + ".join(f"({expr})" for _, expr in cols)
+    return f"WITH k AS ({kpis_sql}), s AS (SELECT {stats} FROM k) SELECT k.user_id, {select}, {raw} AS raw_score FROM k, s"

@@ -8,12 +8,16 @@ same steps can be reused on DataFrames from any other source.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from banklens.operators import history, quality, reports, sketches, survival
-from banklens.plans import products
+from banklens.operators import history, models, quality, reports, sketches, survival
+from banklens.plans import loads, products, refresh
 from banklens.plans.products import Lifecycle
-from banklens.sources.schemas import Tables
+from banklens.sources.schemas import NOTIFICATIONS, TRANSACTIONS, Tables
+from banklens.sources.storage import materialize, scratch_path
+from banklens.streaming import pipelines
 
 
 def lifecycle(spark: SparkSession, tables_dir: str) -> Lifecycle:
@@ -268,3 +272,121 @@ def user_settings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def plan_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return history.plan_transition_counts(history.user_settings_history(t.users, t.user_changes))
+
+
+# Models
+def _churn_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    life = lifecycle(spark, tables_dir)
+    return materialize(models.churn_features(life.churn_labels, life.user_profile))
+
+
+def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_segments_kmeans(lifecycle(spark, tables_dir).engagement_zscores)
+
+
+def churn_logistic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    coefficients = models.fit_churn_model(_churn_training_rows(spark, tables_dir))
+    return models.coefficient_table(spark, coefficients)
+
+
+def churn_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _churn_training_rows(spark, tables_dir)
+    return models.churn_risk_scores(rows, models.fit_churn_model(rows))
+
+
+def next_month_spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return models.next_month_spend_forecast(t.transactions, t.users)
+
+
+def notification_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return models.notification_uplift(t.users, t.transactions, t.notifications)
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _churn_training_rows(spark, tables_dir)
+    risk = models.churn_risk_scores(rows, models.fit_churn_model(rows))
+    return models.customer_lifetime_value(risk, rows, Tables(spark, tables_dir).transactions)
+
+
+# Published tables. Each job works in a fresh folder under the session's shared
+# checkpoint folder and returns what it published.
+SNAPSHOT_DATE = dt.date(2019, 5, 16)
+LOAD_RUNS = 4
+
+
+def lifecycle_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.lifecycle_refresh(spark, Tables(spark, tables_dir), scratch_path(spark, "lifecycle-refresh"))
+
+
+def lifecycle_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    marks = loads.arrival_marks(t.transactions.unionByName(t.notifications, allowMissingColumns=True), 3)
+    return refresh.lifecycle_incremental_refresh(spark, t, scratch_path(spark, "lifecycle-incremental"), marks)
+
+
+def product_snapshot_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.product_snapshot_export(
+        spark, Tables(spark, tables_dir), scratch_path(spark, "snapshots"), SNAPSHOT_DATE
+    )
+
+
+def erase_closed_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.erase_closed_accounts(spark, Tables(spark, tables_dir), scratch_path(spark, "erase"))
+
+
+def source_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.source_validation(spark, Tables(spark, tables_dir), scratch_path(spark, "quarantine"))
+
+
+def load_transactions_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    source = Tables(spark, tables_dir).transactions
+    marks = loads.arrival_marks(source, LOAD_RUNS)
+    target = scratch_path(spark, "transactions-load")
+    return loads.load_in_runs(spark, source, target, TRANSACTIONS, "transaction_id", marks)
+
+
+def load_notifications_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    source = Tables(spark, tables_dir).notifications
+    marks = loads.arrival_marks(source, LOAD_RUNS)
+    target = scratch_path(spark, "notifications-load")
+    return loads.load_in_runs(spark, source, target, NOTIFICATIONS, None, marks)
+
+
+# Streams over the raw files of ``tables_dir``.
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return pipelines.stream_table(spark, tables_dir, pipelines.SCHEMAS[name], f"{name}.parquet")
+
+
+def stream_transactions_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream-dedup")
+    pipelines.transactions_dedup(_stream(spark, tables_dir, "transactions"), root)
+    return pipelines.read_parquet_sink(spark, root, TRANSACTIONS)
+
+
+def stream_spend_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    sink = pipelines.spend_split(
+        _stream(spark, tables_dir, "transactions"), t.users, t.country_code, scratch_path(spark, "stream-spend")
+    )
+    return sink.read(spark)
+
+
+def stream_daily_user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sink = pipelines.daily_user_spend(_stream(spark, tables_dir, "transactions"), scratch_path(spark, "stream-daily"))
+    return sink.read(spark)
+
+
+def stream_notification_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sink = pipelines.notification_counts_hourly(
+        _stream(spark, tables_dir, "notifications"), scratch_path(spark, "stream-hourly")
+    )
+    return sink.read(spark)
+
+
+def stream_user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sink = pipelines.user_activity_summary(
+        _stream(spark, tables_dir, "transactions"), scratch_path(spark, "stream-activity")
+    )
+    return sink.read(spark)

@@ -7,7 +7,7 @@ to each operator.
 
 from __future__ import annotations
 
-from banklens.operators import churn, engagement, history, profile, quality, reports, scoring, spend, survival, timeline
+from banklens.operators import churn, engagement, history, inputs, profile, quality, reports, scoring, spend, survival, timeline
 from banklens.plans import products
 
 
@@ -64,4 +64,61 @@ def all_sql() -> dict[str, str]:
         "apply_user_changes": history.APPLY_USER_CHANGES_SQL,
         "user_settings_history": history.USER_SETTINGS_HISTORY_SQL,
         "plan_transition_counts": history.plan_transition_counts_sql(history.USER_SETTINGS_HISTORY_SQL),
+        "build_timeline": inputs.BUILD_TIMELINE_SQL,
+        "users_with_devices": inputs.USERS_WITH_DEVICES_SQL,
+        "transactions_with_devices": inputs.TRANSACTIONS_WITH_DEVICES_SQL,
+        "engagement_feature_stats": scoring.feature_stats_sql(kpis),
+        "engagement_zscores": scoring.engagement_zscores_sql(kpis),
+        "erase_closed_accounts": history.ERASE_CLOSED_ACCOUNTS_SQL,
+        "source_validation": quality.SOURCE_VALIDATION_SQL,
+        "lifecycle_refresh": product_counts_sql(spend.SPEND_SPLIT_SQL, prof, labels, kpis, score),
+        "lifecycle_incremental_refresh": product_counts_sql(spend.SPEND_SPLIT_SQL, prof, labels, kpis, score),
+        "product_snapshot_export": product_counts_sql(
+            spend.SPEND_SPLIT_SQL, prof, labels, kpis, score, snapshot_date="2019-05-16"
+        ),
+        "stream_transactions_dedup": "SELECT DISTINCT * FROM transactions",
+        "load_transactions_incremental": "SELECT DISTINCT * FROM transactions",
+        "load_notifications_incremental": "SELECT * FROM notifications",
+        "stream_spend_split": spend.SPEND_SPLIT_SQL,
+        "stream_user_activity_summary": ACTIVITY_SQL,
+        "stream_daily_user_spend": DAILY_SPEND_SQL,
+        "stream_notification_counts_hourly": HOURLY_NOTIFICATIONS_SQL,
     }
+
+
+ACTIVITY_SQL = """
+SELECT user_id, MIN(CAST(created_date AS DATE)) AS first_action_date,
+       MAX(CAST(created_date AS DATE)) AS last_action_date, COUNT(*) AS nb_transactions,
+       CAST(SUM(amount_usd) AS DOUBLE) / COUNT(amount_usd) AS avg_amount_usd_completed
+FROM transactions WHERE transactions_state = 'COMPLETED' GROUP BY 1
+"""
+
+DAILY_SPEND_SQL = """
+SELECT user_id, CAST(created_date AS DATE) AS day, COUNT(*) AS completed_count, SUM(amount_usd) AS completed_amount
+FROM (SELECT DISTINCT * FROM transactions)
+WHERE transactions_state = 'COMPLETED' AND ingested_at <= created_date + INTERVAL 72 HOUR
+GROUP BY 1, 2
+"""
+
+HOURLY_NOTIFICATIONS_SQL = """
+SELECT date_trunc('hour', created_date) AS hour_start, reason, channel,
+       COUNT(*) FILTER (WHERE status = 'SENT') AS sent_count,
+       COUNT(*) FILTER (WHERE status = 'FAILED') AS failed_count
+FROM notifications WHERE ingested_at <= created_date + INTERVAL 24 HOUR
+GROUP BY 1, 2, 3
+"""
+
+
+def product_counts_sql(spend_sql, profile_sql, labels_sql, kpis_sql, score_sql, snapshot_date=None) -> str:
+    date_col = f", DATE '{snapshot_date}' AS snapshot_date" if snapshot_date else ""
+    parts = [
+        f"SELECT '{name}' AS product{date_col}, COUNT(*) AS row_count FROM ({sql})"
+        for name, sql in (
+            ("spend_split", spend_sql),
+            ("user_profile", profile_sql),
+            ("churn_labels", labels_sql),
+            ("engagement_kpis", kpis_sql),
+            ("engagement_score", score_sql),
+        )
+    ]
+    return " UNION ALL ".join(parts)
