@@ -29,3 +29,17 @@ def rounded_quotient_2dp(numerator: Column, denominator: Column) -> Column:
 def round_half_away_int(x: Column) -> Column:
     """A double rounded half away from zero to an int."""
     return F.round(x, 0).cast("int")
+
+
+MONEY_TOTAL = "decimal(28,2)"
+
+
+def money_sum(column) -> Column:
+    """Sum of money amounts as ``decimal(28,2)``, also when summing partial sums.
+
+    Spark widens a sum of sums to 38 digits; 28 digits hold any realistic total of
+    ``decimal(18,2)`` amounts, and the type stays the same whether or not a step
+    pre-aggregates.
+    """
+    col = F.col(column) if isinstance(column, str) else column
+    return F.sum(col).cast(MONEY_TOTAL)

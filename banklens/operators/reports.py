@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from banklens.functions.dates import month_start, months_between_calendar
-from banklens.functions.numeric import ratio, round_half_away_int
+from banklens.functions.numeric import money_sum, ratio, round_half_away_int
 from banklens.operators.spend import completed
 
 DATA_END_MONTH = dt.date(2019, 5, 1)
@@ -101,11 +101,12 @@ def top_spenders_by_country(transactions: DataFrame, users: DataFrame, k: int =
     return top.select("country", F.col("rank").cast("int").alias("rank"), "user_id", "spend")
 
 
-def top_merchant_countries_by_home_country(tagged: DataFrame, k: int = 5) -> DataFrame:
+def top_merchant_countries_by_home_country(by_country: DataFrame, k: int = 5) -> DataFrame:
+    """``by_country`` is the spend pre-summed per (user, merchant country)."""
     counts = (
-        tagged.filter((F.col("is_international") == 1) & F.col("home_country").isNotNull())
+        by_country.filter((F.col("is_international") == 1) & F.col("home_country").isNotNull())
         .groupBy("home_country", "ea_merchant_country")
-        .agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount_usd").alias("amount"))
+        .agg(F.sum("rows").alias("transactions"), money_sum("amount_usd").alias("amount"))
     )
     top = top_k_per_group(
         counts, "home_country", [F.col("transactions").desc(), F.col("ea_merchant_country").asc()], k
@@ -162,7 +163,7 @@ def rolling_30d_spend(transactions: DataFrame, days: int = 30) -> DataFrame:
         "user_id",
         "day",
         F.sum("_n").over(trailing).alias("rolling_count"),
-        F.sum("_amt").over(trailing).alias("rolling_amount"),
+        F.sum("_amt").over(trailing).cast("decimal(28,2)").alias("rolling_amount"),
     )
 
 
@@ -308,8 +309,8 @@ def cross_border_share_by_home_country(tagged: DataFrame) -> DataFrame:
         tagged.groupBy("home_country")
         .agg(
             F.count_distinct("user_id").alias("users"),
-            F.sum("national_amount").alias("national_amount"),
-            F.sum("international_amount").alias("international_amount"),
+            money_sum("national_amount").alias("national_amount"),
+            money_sum("international_amount").alias("international_amount"),
         )
         .withColumn(
             "international_share",

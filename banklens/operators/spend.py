@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from banklens.functions.numeric import ratio
+from banklens.functions.numeric import money_sum, ratio
 
 COMPLETED = "COMPLETED"
 
@@ -75,12 +75,49 @@ def cross_border_transactions(
     )
 
 
+def spend_by_merchant_country(
+    transactions: DataFrame, users: DataFrame, country_code: DataFrame
+) -> DataFrame:
+    """Tagged completed spend pre-summed per (user, merchant country).
+
+    Same columns as :func:`cross_border_transactions` minus ``transaction_id``,
+    plus ``rows``. Summing before the join with users is exact (decimal sums,
+    NULL amounts skipped either way) and shrinks a heavy customer's rows to at
+    most one per country, so the users join never sees a skewed key.
+    """
+    summed = (
+        completed(transactions)
+        .filter(F.col("ea_merchant_country").isNotNull())
+        .join(country_lookup(country_code), F.col("ea_merchant_country") == F.col("_alpha_3"), "inner")
+        .groupBy("user_id", "ea_merchant_country", "merchant_alpha_2")
+        .agg(F.sum("amount_usd").alias("amount_usd"), F.count(F.lit(1)).alias("rows"))
+        .join(users.select("user_id", F.col("country").alias("home_country")), "user_id", "left")
+    )
+    is_international = F.when(F.col("merchant_alpha_2") == F.col("home_country"), 0).otherwise(1)
+    zero = F.lit(0).cast("decimal(28,2)")
+    return summed.withColumn("is_international", is_international.cast("int")).select(
+        "user_id",
+        "amount_usd",
+        "rows",
+        "home_country",
+        "ea_merchant_country",
+        "merchant_alpha_2",
+        "is_international",
+        F.when(F.col("is_international") == 0, F.col("amount_usd")).otherwise(zero).alias("national_amount"),
+        F.when(F.col("is_international") == 1, F.col("amount_usd")).otherwise(zero).alias("international_amount"),
+    )
+
+
 def spend_shares(tagged: DataFrame) -> DataFrame:
-    """Per-user sums of international, national and all tagged spend, with shares."""
+    """Per-user sums of international, national and all tagged spend, with shares.
+
+    ``tagged`` is row-level (:func:`cross_border_transactions`) or pre-summed
+    (:func:`spend_by_merchant_country`); the sums are the same.
+    """
     sums = tagged.groupBy("user_id").agg(
-        F.sum("international_amount").alias("international_amount"),
-        F.sum("national_amount").alias("national_amount"),
-        F.sum("amount_usd").alias("global_amount"),
+        money_sum("international_amount").alias("international_amount"),
+        money_sum("national_amount").alias("national_amount"),
+        money_sum("amount_usd").alias("global_amount"),
     )
     return sums.select(
         "user_id",
@@ -94,7 +131,7 @@ def spend_shares(tagged: DataFrame) -> DataFrame:
 
 def spend_split(transactions: DataFrame, users: DataFrame, country_code: DataFrame) -> DataFrame:
     """Domestic and international completed spend per user, with each part's share."""
-    return spend_shares(cross_border_transactions(transactions, users, country_code))
+    return spend_shares(spend_by_merchant_country(transactions, users, country_code))
 
 
 def foreign_country_count(tagged: DataFrame) -> DataFrame:

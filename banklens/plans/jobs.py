@@ -99,7 +99,7 @@ def top_spenders_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_merchant_countries_by_home_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_merchant_countries_by_home_country(lifecycle(spark, tables_dir).cross_border_transactions)
+    return reports.top_merchant_countries_by_home_country(lifecycle(spark, tables_dir).spend_by_merchant_country)
 
 
 def declined_rate_by_merchant_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +150,7 @@ def monthly_spend_by_merchant_country(spark: SparkSession, tables_dir: str) -> D
 
 
 def cross_border_share_by_home_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cross_border_share_by_home_country(lifecycle(spark, tables_dir).cross_border_transactions)
+    return reports.cross_border_share_by_home_country(lifecycle(spark, tables_dir).spend_by_merchant_country)
 
 
 def engagement_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,13 +63,18 @@ class Lifecycle:
         t = self.tables
         return spend.cross_border_transactions(t.transactions, t.users, t.country_code, keep=("created_date",))
 
+    @cached_property
+    def spend_by_merchant_country(self) -> DataFrame:
+        t = self.tables
+        return spend.spend_by_merchant_country(t.transactions, t.users, t.country_code)
+
     @cached_property
     def spend_split(self) -> DataFrame:
-        return spend.spend_shares(self.cross_border_transactions)
+        return spend.spend_shares(self.spend_by_merchant_country)
 
     @cached_property
     def foreign_country_count(self) -> DataFrame:
-        return spend.foreign_country_count(self.cross_border_transactions)
+        return spend.foreign_country_count(self.spend_by_merchant_country)
 
     # Profile
     @cached_property
