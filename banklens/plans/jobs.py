@@ -390,3 +390,15 @@ def stream_user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFr
         _stream(spark, tables_dir, "transactions"), scratch_path(spark, "stream-activity")
     )
     return sink.read(spark)
+
+
+def churn_model_holdout_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.churn_model_holdout_auc(_churn_training_rows(spark, tables_dir))
+
+
+def segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    life = lifecycle(spark, tables_dir)
+    segments = materialize(models.customer_segments_kmeans(life.engagement_zscores))
+    return models.segment_profiles(
+        segments, life.engagement_zscores, life.engagement_score, life.churn_labels, life.user_profile
+    )

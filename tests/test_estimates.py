@@ -126,3 +126,23 @@ def test_uplift_and_lifetime_value_are_well_formed(spark, small_dir):
     users = Tables(spark, small_dir).users.count()
     assert clv.count() == users
     assert clv.filter(F.col("lifetime_value") < 0).count() == 0
+
+
+def test_holdout_auc_matches_pairwise_count(spark, small_dir):
+    life = jobs.lifecycle(spark, small_dir)
+    feats = models.churn_features(life.churn_labels, life.user_profile)
+    got = models.churn_model_holdout_auc(feats).first()
+    train, held = models.holdout_split(feats)
+    coef = models.fit_churn_model(train)
+    pdf = held.select("label", models.churn_probability(coef).alias("p")).toPandas()
+    pos = pdf[pdf.label == 1].p.to_numpy()
+    neg = pdf[pdf.label == 0].p.to_numpy()
+    pairs = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
+    assert abs(got["auc"] - pairs / (len(pos) * len(neg))) < 1e-9
+    assert got["holdout_rows"] == len(pdf)
+
+
+def test_segment_profiles_cover_every_point(spark, small_dir):
+    prof = jobs.segment_profiles(spark, small_dir).collect()
+    scored = jobs.engagement_zscores(spark, small_dir).filter(F.col("raw_score").isNotNull()).count()
+    assert len(prof) == 5 and sum(r["users"] for r in prof) == scored
