@@ -291,16 +291,13 @@ def monthly_active_users(transactions: DataFrame) -> DataFrame:
     )
 
 
-def monthly_spend_by_merchant_country(tagged: DataFrame) -> DataFrame:
-    """``tagged`` is the cross-border tagging carrying ``created_date``."""
-    return (
-        tagged.groupBy(month_start(F.col("created_date")).alias("month"), "ea_merchant_country")
-        .agg(
-            F.count(F.lit(1)).alias("transactions"),
-            F.sum("amount_usd").alias("total_amount"),
-            F.sum("national_amount").alias("national_amount"),
-            F.sum("international_amount").alias("international_amount"),
-        )
+def monthly_spend_by_merchant_country(by_month: DataFrame) -> DataFrame:
+    """``by_month`` is tagged spend pre-summed per (user, merchant country, month)."""
+    return by_month.groupBy("month", "ea_merchant_country").agg(
+        F.sum("rows").alias("transactions"),
+        money_sum("amount_usd").alias("total_amount"),
+        money_sum("national_amount").alias("national_amount"),
+        money_sum("international_amount").alias("international_amount"),
     )
 
 

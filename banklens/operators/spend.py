@@ -76,20 +76,22 @@ def cross_border_transactions(
 
 
 def spend_by_merchant_country(
-    transactions: DataFrame, users: DataFrame, country_code: DataFrame
+    transactions: DataFrame, users: DataFrame, country_code: DataFrame, keys: dict | None = None
 ) -> DataFrame:
     """Tagged completed spend pre-summed per (user, merchant country).
 
     Same columns as :func:`cross_border_transactions` minus ``transaction_id``,
-    plus ``rows``. Summing before the join with users is exact (decimal sums,
+    plus ``rows`` and one column per extra grouping key (``keys`` maps a name to
+    a column expression, for example the month of ``created_date``). Summing before the join with users is exact (decimal sums,
     NULL amounts skipped either way) and shrinks a heavy customer's rows to at
     most one per country, so the users join never sees a skewed key.
     """
+    keys = keys or {}
     summed = (
         completed(transactions)
         .filter(F.col("ea_merchant_country").isNotNull())
         .join(country_lookup(country_code), F.col("ea_merchant_country") == F.col("_alpha_3"), "inner")
-        .groupBy("user_id", "ea_merchant_country", "merchant_alpha_2")
+        .groupBy("user_id", "ea_merchant_country", "merchant_alpha_2", *[c.alias(n) for n, c in keys.items()])
         .agg(F.sum("amount_usd").alias("amount_usd"), F.count(F.lit(1)).alias("rows"))
         .join(users.select("user_id", F.col("country").alias("home_country")), "user_id", "left")
     )
@@ -97,6 +99,7 @@ def spend_by_merchant_country(
     zero = F.lit(0).cast("decimal(28,2)")
     return summed.withColumn("is_international", is_international.cast("int")).select(
         "user_id",
+        *keys,
         "amount_usd",
         "rows",
         "home_country",

@@ -146,7 +146,7 @@ def monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_spend_by_merchant_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.monthly_spend_by_merchant_country(lifecycle(spark, tables_dir).dated_cross_border_transactions)
+    return reports.monthly_spend_by_merchant_country(lifecycle(spark, tables_dir).monthly_spend_by_merchant_country)
 
 
 def cross_border_share_by_home_country(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,9 +59,15 @@ class Lifecycle:
         return spend.cross_border_transactions(t.transactions, t.users, t.country_code)
 
     @cached_property
-    def dated_cross_border_transactions(self) -> DataFrame:
+    def monthly_spend_by_merchant_country(self) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        from banklens.functions.dates import month_start
+
         t = self.tables
-        return spend.cross_border_transactions(t.transactions, t.users, t.country_code, keep=("created_date",))
+        return spend.spend_by_merchant_country(
+            t.transactions, t.users, t.country_code, keys={"month": month_start(F.col("created_date"))}
+        )
 
     @cached_property
     def spend_by_merchant_country(self) -> DataFrame:

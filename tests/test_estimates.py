@@ -146,3 +146,14 @@ def test_segment_profiles_cover_every_point(spark, small_dir):
     prof = jobs.segment_profiles(spark, small_dir).collect()
     scored = jobs.engagement_zscores(spark, small_dir).filter(F.col("raw_score").isNotNull()).count()
     assert len(prof) == 5 and sum(r["users"] for r in prof) == scored
+
+
+def test_uplift_conversions_match_brute_force(spark, small_dir):
+    got = {r["reason"]: r["converted"] for r in jobs.notification_uplift(spark, small_dir).collect()}
+    rows = duckdb_on(small_dir).execute(
+        "SELECT n.reason, COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM transactions t WHERE t.user_id = n.user_id "
+        "AND t.transactions_state = 'COMPLETED' AND t.created_date > n.created_date "
+        "AND t.created_date <= n.created_date + INTERVAL 24 HOUR)) "
+        "FROM notifications n WHERE n.reason IS NOT NULL AND n.user_id IN (SELECT user_id FROM users) GROUP BY 1"
+    ).fetchall()
+    assert got == {reason: n for reason, n in rows}
