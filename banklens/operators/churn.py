@@ -39,9 +39,12 @@ def churn_threshold(events: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINU
     NULL gaps form their own entry, sorted first) with a running count, so its size
     is bounded by the number of distinct gaps of a user, never by their row count.
     """
-    linked = linked_timeline(events, bucket_minutes).select(
-        "user_id", "events", F.col("hours_since_last_activity").alias("gap")
-    )
+    return threshold_from_linked(linked_timeline(events, bucket_minutes))
+
+
+def threshold_from_linked(linked: DataFrame) -> DataFrame:
+    """:func:`churn_threshold` from already linked instants of the churn events."""
+    linked = linked.select("user_id", "events", F.col("hours_since_last_activity").alias("gap"))
     histogram = linked.groupBy("user_id", "gap").agg(F.sum("events").alias("_cnt"))
     per_user = Window.partitionBy("user_id")
     ordered = per_user.orderBy(F.col("gap").asc_nulls_first())

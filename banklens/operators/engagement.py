@@ -27,7 +27,12 @@ def notification_response_metrics(
     total); the response time is the mean gap of transactions that directly follow
     a notification.
     """
-    labelled = label_counts(linked_timeline(events, bucket_minutes), (CONSECUTIVE_NOTIF, TXN_AFTER_NOTIF))
+    return response_metrics_from_linked(linked_timeline(events, bucket_minutes), threshold)
+
+
+def response_metrics_from_linked(linked: DataFrame, threshold: DataFrame) -> DataFrame:
+    """:func:`notification_response_metrics` from already linked full-timeline instants."""
+    labelled = label_counts(linked, (CONSECUTIVE_NOTIF, TXN_AFTER_NOTIF))
     follow = F.col(f"n_{TXN_AFTER_NOTIF}")
     gap = F.col("hours_since_last_activity")
     per_user = labelled.groupBy("user_id").agg(

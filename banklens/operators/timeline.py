@@ -90,6 +90,22 @@ def event_instants(events: DataFrame) -> DataFrame:
     )
 
 
+def unreasoned_instants(instants: DataFrame) -> DataFrame:
+    """The instants restricted to events without a reason (sign-ups and transactions).
+
+    Derived from the full instants, so a plan that needs both orderings aggregates
+    the raw events once; ``events`` becomes the count of events without a reason.
+    """
+    kept = F.col("n_plain") + F.col("n_typed")
+    return (
+        instants.filter(kept > 0)
+        .withColumn("events", kept)
+        .withColumn("n_noted", F.lit(0).cast("bigint"))
+        .withColumn("n_both", F.lit(0).cast("bigint"))
+        .withColumn("only_reason", F.lit(None).cast("string"))
+    )
+
+
 def link_instants(instants: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
     """Attach rank and predecessor to every instant without a per-user window.
 

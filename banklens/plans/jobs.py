@@ -163,7 +163,7 @@ def engagement_score_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def notification_reason_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
     life = lifecycle(spark, tables_dir)
-    return quality.notification_reason_effectiveness(life.timeline, life.tables.notifications, life.bucket_minutes)
+    return quality.reason_effectiveness_from_linked(life.linked_instants, life.tables.notifications)
 
 
 def notification_channel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,7 +224,7 @@ def heavy_user_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def timeline_tie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     life = lifecycle(spark, tables_dir)
-    return quality.timeline_tie_report(life.timeline, life.bucket_minutes)
+    return quality.tie_report_from_linked(life.linked_instants)
 
 
 # Approximate and sampled summaries

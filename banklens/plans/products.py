@@ -95,11 +95,24 @@ class Lifecycle:
     def transitions(self) -> DataFrame:
         return timeline.transitions(self.timeline, self.bucket_minutes)
 
+    @cached_property
+    def instants(self) -> DataFrame:
+        """Timeline events collapsed to (user, instant) with counts per event class.
+
+        Written once to the checkpoint folder: the full and the churn orderings,
+        and both branches inside each, read it, and without the cut every reader
+        would rescan and re-aggregate all raw events.
+        """
+        return materialize(timeline.event_instants(self.timeline))
+
+    @cached_property
+    def linked_instants(self) -> DataFrame:
+        return timeline.link_instants(self.instants, self.bucket_minutes)
+
     @cached_property
     def churn_threshold(self) -> DataFrame:
-        t = self.tables
-        events = churn_ops.churn_events(t.users, t.transactions, t.notifications)
-        return churn_ops.churn_threshold(events, self.bucket_minutes)
+        churn_instants = timeline.link_instants(timeline.unreasoned_instants(self.instants), self.bucket_minutes)
+        return churn_ops.threshold_from_linked(churn_instants)
 
     @cached_property
     def churn_labels(self) -> DataFrame:
@@ -115,9 +128,7 @@ class Lifecycle:
     # Engagement
     @cached_property
     def notification_response_metrics(self) -> DataFrame:
-        return engagement_ops.notification_response_metrics(
-            self.timeline, self.churn_threshold, self.bucket_minutes
-        )
+        return engagement_ops.response_metrics_from_linked(self.linked_instants, self.churn_threshold)
 
     @cached_property
     def engagement_kpis(self) -> DataFrame:

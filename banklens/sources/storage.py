@@ -64,19 +64,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created in the same run (recursive)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
-def rename_path(spark: SparkSession, source: str, target: str) -> bool:
-    fs, src = _fs(spark, source)
-    _, dst = _fs(spark, target)
-    return bool(fs.rename(src, dst))
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a commit marker) in one call; overwrites."""
     fs, p = _fs(spark, path)
