@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from banklens.functions.dates import hour_index
+
 SETTINGS = (
     "plan",
     "user_settings_crypto_unlocked",
@@ -60,12 +62,16 @@ def apply_user_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def user_settings_history(users: DataFrame, changes: DataFrame) -> DataFrame:
+def user_settings_history(users: DataFrame, changes: DataFrame, bucket_hours: int = 24) -> DataFrame:
     """Versions of each user's settings with validity intervals.
 
     Version 0 is the sign-up state; each UPDATE starts a version; a DELETE ends the
-    running version without starting one. The per-user window runs on a user's
-    changes only, a short list per customer.
+    running version without starting one. Events are ordered by (time, change id).
+
+    No per-user window is used: inside each (user, time bucket) a window numbers
+    the versions and reads the next event, and a per-bucket summary (version count
+    and first event time, one row per user and bucket) carries the versions before
+    the bucket and the first event of the next bucket.
     """
     feed = distinct_changes(changes).join(users.select("user_id"), "user_id", "left_semi")
     signup = users.select(
@@ -75,37 +81,54 @@ def user_settings_history(users: DataFrame, changes: DataFrame) -> DataFrame:
         F.lit("UPDATE").alias("op"),
         *SETTINGS,
     )
-    updates = feed.select(
-        "user_id", "change_id", F.col("changed_at").alias("valid_from"), "op", *SETTINGS
+    updates = feed.select("user_id", "change_id", F.col("changed_at").alias("valid_from"), "op", *SETTINGS)
+    is_version = F.col("op") != "DELETE"
+    events = signup.unionByName(updates).withColumn(
+        "_bucket", F.floor(hour_index(F.col("valid_from")) / bucket_hours)
     )
-    events = signup.unionByName(updates)
-    ordered = Window.partitionBy("user_id").orderBy(
+    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy(
         F.col("valid_from").asc(), F.col("change_id").asc_nulls_first()
     )
-    with_next = events.withColumn("valid_to", F.lead("valid_from").over(ordered))
-    versions = with_next.filter(F.col("op") != "DELETE")
-    numbered = versions.withColumn(
-        "version",
-        (F.row_number().over(Window.partitionBy("user_id").orderBy(
-            F.col("valid_from").asc(), F.col("change_id").asc_nulls_first()
-        )) - 1).cast("int"),
+    local = events.select(
+        "*",
+        F.sum(is_version.cast("int")).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)).alias("_no"),
+        F.lead("valid_from").over(in_bucket).alias("_next_here"),
+    )
+    summary = events.groupBy("user_id", "_bucket").agg(
+        F.count_if(is_version).alias("_versions"), F.min("valid_from").alias("_first")
+    )
+    by_bucket = Window.partitionBy("user_id").orderBy("_bucket")
+    carried = summary.select(
+        "user_id",
+        "_bucket",
+        F.coalesce(
+            F.sum("_versions").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+        F.lead("_first").over(by_bucket).alias("_next_bucket"),
     )
-    return numbered.select(
+    versions = local.filter(is_version).join(carried, ["user_id", "_bucket"], "inner")
+    valid_to = F.coalesce(F.col("_next_here"), F.col("_next_bucket"))
+    return versions.select(
         "user_id",
-        "version",
+        (F.col("_before") + F.col("_no") - 1).cast("int").alias("version"),
         "change_id",
         "valid_from",
-        "valid_to",
+        valid_to.alias("valid_to"),
         *SETTINGS,
-        F.col("valid_to").isNull().cast("int").alias("is_current"),
+        valid_to.isNull().cast("int").alias("is_current"),
     )
 
 
 def plan_transition_counts(history: DataFrame) -> DataFrame:
-    by_version = Window.partitionBy("user_id").orderBy("version")
-    pairs = history.select(
-        "user_id", "version", F.lag("plan").over(by_version).alias("from_plan"), F.col("plan").alias("to_plan")
-    ).filter(F.col("version") >= 1)
+    """Counts of moves between plans: each version paired with the one before it.
+
+    The pairing is an equi-join on (user, version - 1), which spreads one user's
+    versions over many partitions; NULL plans compare as a value of their own.
+    """
+    before = history.select("user_id", (F.col("version") + 1).alias("version"), F.col("plan").alias("from_plan"))
+    pairs = history.select("user_id", "version", F.col("plan").alias("to_plan")).join(
+        before, ["user_id", "version"], "inner"
+    )
     moved = pairs.filter(~F.col("from_plan").eqNullSafe(F.col("to_plan")))
     return moved.groupBy("from_plan", "to_plan").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("user_id").alias("users")

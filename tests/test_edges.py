@@ -99,3 +99,13 @@ def test_missing_user_counts_as_international(spark):
     )
     r = Lifecycle(t).spend_split.first()
     assert r["user_id"] == 2 and float(r["international_amount"]) == 5.0
+
+
+def test_settings_history_independent_of_bucket_width(spark, odd_dir):
+    from banklens.operators.history import user_settings_history
+    from banklens.sources.schemas import Tables
+
+    t = Tables(spark, odd_dir)
+    a = user_settings_history(t.users, t.user_changes, bucket_hours=1)
+    b = user_settings_history(t.users, t.user_changes, bucket_hours=24 * 400)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
