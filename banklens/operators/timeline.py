@@ -205,7 +205,12 @@ def transitions(events: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINUTES)
     ``reason``. Each event joins its instant; an instant that holds a large pile of
     copies is a skewed join key, which adaptive execution splits.
     """
-    linked = linked_timeline(events, bucket_minutes).select(
+    return transitions_from_linked(events, linked_timeline(events, bucket_minutes))
+
+
+def transitions_from_linked(events: DataFrame, linked: DataFrame) -> DataFrame:
+    """:func:`transitions` from instants of ``events`` that are already linked."""
+    linked = linked.select(
         "user_id",
         "created_date",
         "event_rank",

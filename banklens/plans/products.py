@@ -93,7 +93,7 @@ class Lifecycle:
     # Timeline and churn
     @cached_property
     def transitions(self) -> DataFrame:
-        return timeline.transitions(self.timeline, self.bucket_minutes)
+        return timeline.transitions_from_linked(self.timeline, self.linked_instants)
 
     @cached_property
     def instants(self) -> DataFrame:
