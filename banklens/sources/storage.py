@@ -30,14 +30,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it.
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Cuts the lineage of a step that later steps read several times, so a lost
-    executor re-reads the checkpoint instead of recomputing the whole plan.
+    Cuts the lineage of a step that later steps read several times: the plan runs
+    once, a lost executor re-reads files instead of recomputing the chain, and
+    readers still get column pruning and predicate pushdown on the files.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
