@@ -222,17 +222,21 @@ def churn_label_history(
 
 
 def churn_label_history_sql(labels_sql: str, cutoffs: list[dt.date] | None = None, as_of_days: int = 15) -> str:
-    """Reference SQL: one filtered run of the churn-label SQL per cutoff."""
+    """Reference SQL: one run of the churn-label SQL per cutoff over filtered tables."""
+    import re
+
     cutoffs = cutoffs or month_starts(HISTORY_FIRST_CUTOFF, HISTORY_LAST_CUTOFF)
     parts = []
-    for c in cutoffs:
+    for i, c in enumerate(cutoffs):
         as_of = c + dt.timedelta(days=as_of_days)
         sql = labels_sql.replace("DATE '2019-05-16'", f"DATE '{as_of}'").replace("DATE '2019-05-01'", f"DATE '{c}'")
+        for table in ("users", "transactions", "notifications"):
+            sql = re.sub(rf"\b{table}\b", f"{table}_upto_{i}", sql)
         parts.append(
             f"""SELECT DATE '{c}' AS cutoff, user_id, churned_date, days_since_last_transaction, churned FROM (
-  WITH users AS (SELECT * FROM main.users WHERE created_date < TIMESTAMP '{as_of}'),
-       transactions AS (SELECT * FROM main.transactions WHERE created_date < TIMESTAMP '{as_of}'),
-       notifications AS (SELECT * FROM main.notifications WHERE created_date < TIMESTAMP '{as_of}')
-  SELECT * FROM ({sql}) WHERE user_id IN (SELECT user_id FROM users))"""
+  WITH users_upto_{i} AS (SELECT * FROM users WHERE created_date < TIMESTAMP '{as_of}'),
+       transactions_upto_{i} AS (SELECT * FROM transactions WHERE created_date < TIMESTAMP '{as_of}'),
+       notifications_upto_{i} AS (SELECT * FROM notifications WHERE created_date < TIMESTAMP '{as_of}')
+  SELECT * FROM ({sql}) WHERE user_id IN (SELECT user_id FROM users_upto_{i}))"""
         )
     return "\nUNION ALL\n".join(parts)
