@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from banklens.functions.dates import hour_index, hours_between
+from banklens.functions.dates import elapsed_hours, hour_index, hours_between
 
 # Transition labels, in the order the rules are tried.
 CREATION = "creation_of_account"
@@ -106,12 +106,20 @@ def unreasoned_instants(instants: DataFrame) -> DataFrame:
     )
 
 
-def link_instants(instants: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+GAP_MODES = {"boundaries": hours_between, "elapsed": elapsed_hours}
+
+
+def link_instants(
+    instants: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINUTES, gap_mode: str = "boundaries"
+) -> DataFrame:
     """Attach rank and predecessor to every instant without a per-user window.
 
     Adds ``event_rank``, ``has_predecessor``, ``prev_created_date``,
     ``prev_transactions_type``, ``prev_reason`` and ``hours_since_last_activity``.
+    ``gap_mode`` counts hour boundaries crossed (``"boundaries"``, the default) or
+    whole elapsed hours (``"elapsed"``).
     """
+    gap = GAP_MODES[gap_mode]
     minute = hour_index(F.col("created_date")) * 60 + F.minute("created_date")
     keyed = instants.withColumn("_bucket", F.floor(minute / bucket_minutes))
 
@@ -167,7 +175,7 @@ def link_instants(instants: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINU
     return linked.withColumn(
         "hours_since_last_activity",
         F.when(
-            F.col("has_predecessor"), hours_between(F.col("created_date"), F.col("prev_created_date"))
+            F.col("has_predecessor"), gap(F.col("created_date"), F.col("prev_created_date"))
         ),
     )
 

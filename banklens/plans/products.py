@@ -159,6 +159,14 @@ class Lifecycle:
             raise KeyError(name)
         return getattr(self, name)
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Publish the five products as temporary views for SQL users; returns the names."""
+        names = []
+        for name in PRODUCTS:
+            self.product(name).createOrReplaceTempView(f"{prefix}{name}")
+            names.append(f"{prefix}{name}")
+        return names
+
 
 def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     """First days of every month from ``first`` through ``last``."""
