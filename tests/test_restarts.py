@@ -38,32 +38,73 @@ def test_unkeyed_load_keeps_genuine_repeats(spark, small_dir, workdir):
 
 
 def _split_files(spark, source, folder, parts):
-    ordered = source.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy("ingested_at")))
-    for p in range(1, parts + 1):
-        ordered.filter(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{folder}/part-{p:03d}")
+    """Write ``source`` as ``parts`` files in arrival order (range-partitioned on ingested_at)."""
+    source.repartitionByRange(parts, "ingested_at").write.parquet(folder)
+    return sorted(n for n in os.listdir(folder) if n.endswith(".parquet"))
+
+
+def _feed(staged, names, incoming, upto):
+    for i, name in enumerate(names[:upto]):
+        target = f"{incoming}/{i:03d}-{name}"
+        if not os.path.exists(target):
+            shutil.copy(f"{staged}/{name}", target)
 
 
 def test_stream_restart_matches_batch(spark, small_dir, workdir):
     tables = Tables(spark, small_dir)
     staged = f"{workdir}/staged"
-    _split_files(spark, tables.transactions, staged, 4)
+    names = _split_files(spark, tables.transactions, staged, 4)
     incoming = f"{workdir}/incoming"
     os.makedirs(incoming)
     root = f"{workdir}/stream"
-    for p in range(1, 5):
-        for name in os.listdir(f"{staged}/part-{p:03d}"):
-            if name.endswith(".parquet"):
-                shutil.copy(f"{staged}/part-{p:03d}/{name}", f"{incoming}/p{p}-{name}")
+    # Each pass is a restart from the checkpoint with more files arrived.
+    for upto in range(1, len(names) + 1):
+        _feed(staged, names, incoming, upto)
         stream = pipelines.stream_table(spark, incoming, TRANSACTIONS, max_files_per_trigger=1)
         sink = pipelines.spend_split(stream, tables.users, tables.country_code, root)
         dedup_stream = pipelines.stream_table(spark, incoming, TRANSACTIONS, max_files_per_trigger=1)
         pipelines.transactions_dedup(dedup_stream, f"{workdir}/dedup")
-    from banklens.operators.spend import spend_split
-
-    expected = spend_split(tables.transactions, tables.users, tables.country_code)
-    assert same_rows(sink.read(spark), expected)
+        daily = pipelines.daily_user_spend(
+            pipelines.stream_table(spark, incoming, TRANSACTIONS, max_files_per_trigger=1), f"{workdir}/daily"
+        )
+        activity = pipelines.user_activity_summary(
+            pipelines.stream_table(spark, incoming, TRANSACTIONS, max_files_per_trigger=1), f"{workdir}/activity"
+        )
+    from banklens.operators.profile import activity_summary
+    from banklens.operators.spend import completed, spend_split
+
+    assert same_rows(sink.read(spark), spend_split(tables.transactions, tables.users, tables.country_code))
     deduped = pipelines.read_parquet_sink(spark, f"{workdir}/dedup", TRANSACTIONS)
     assert same_rows(deduped, tables.transactions.distinct())
+    on_time = completed(tables.transactions.distinct()).filter(~pipelines.late_after(72))
+    expected_daily = on_time.groupBy("user_id", F.to_date("created_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("completed_count"), F.sum("amount_usd").alias("completed_amount")
+    )
+    assert same_rows(daily.read(spark), expected_daily)
+    late = pipelines.read_parquet_sink(spark, f"{workdir}/daily/late", TRANSACTIONS)
+    assert same_rows(late, tables.transactions.filter(pipelines.late_after(72)))
+    assert same_rows(activity.read(spark), activity_summary(tables.transactions))
+
+
+def test_hourly_notification_stream_restart(spark, small_dir, workdir):
+    tables = Tables(spark, small_dir)
+    staged = f"{workdir}/staged"
+    names = _split_files(spark, tables.notifications, staged, 3)
+    incoming = f"{workdir}/incoming"
+    os.makedirs(incoming)
+    for upto in range(1, len(names) + 1):
+        _feed(staged, names, incoming, upto)
+        sink = pipelines.notification_counts_hourly(
+            pipelines.stream_table(spark, incoming, NOTIFICATIONS, max_files_per_trigger=1), f"{workdir}/hourly"
+        )
+    from banklens.functions.dates import hour_start
+
+    on_time = tables.notifications.filter(~pipelines.late_after(24))
+    expected = on_time.groupBy(hour_start(F.col("created_date")).alias("hour_start"), "reason", "channel").agg(
+        F.count_if(F.col("status") == "SENT").alias("sent_count"),
+        F.count_if(F.col("status") == "FAILED").alias("failed_count"),
+    )
+    assert same_rows(sink.read(spark), expected)
 
 
 def test_upsert_sink_skips_replayed_batches(spark, workdir):
