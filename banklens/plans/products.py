@@ -8,10 +8,13 @@ plan for the steps they have in common.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from banklens.functions.dates import month_start
 from banklens.operators import churn as churn_ops
 from banklens.operators import engagement as engagement_ops
 from banklens.operators import inputs, profile, scoring, spend, timeline
@@ -60,10 +63,6 @@ class Lifecycle:
 
     @cached_property
     def monthly_spend_by_merchant_country(self) -> DataFrame:
-        from pyspark.sql import functions as F
-
-        from banklens.functions.dates import month_start
-
         t = self.tables
         return spend.spend_by_merchant_country(
             t.transactions, t.users, t.country_code, keys={"month": month_start(F.col("created_date"))}
@@ -197,8 +196,6 @@ def churn_label_history(
     step then groups, windows and joins on that pair exactly as it does on a plain
     user id, so the cutoffs never see each other's rows.
     """
-    from pyspark.sql import functions as F
-
     cutoffs = cutoffs or month_starts(HISTORY_FIRST_CUTOFF, HISTORY_LAST_CUTOFF)
     all_cutoffs = F.array(*[F.lit(c) for c in cutoffs])
 
@@ -231,8 +228,6 @@ def churn_label_history(
 
 def churn_label_history_sql(labels_sql: str, cutoffs: list[dt.date] | None = None, as_of_days: int = 15) -> str:
     """Reference SQL: one run of the churn-label SQL per cutoff over filtered tables."""
-    import re
-
     cutoffs = cutoffs or month_starts(HISTORY_FIRST_CUTOFF, HISTORY_LAST_CUTOFF)
     parts = []
     for i, c in enumerate(cutoffs):

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from banklens.operators import history, quality
 from banklens.plans import loads, publish
@@ -33,7 +32,7 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], **fixed) -> DataFr
     return spark.createDataFrame(rows, f"product string{extra}, row_count bigint")
 
 
-def compute_products(life: Lifecycle, spark: SparkSession, root: str) -> dict[str, int]:
+def compute_products(life: Lifecycle, spark: SparkSession, root: str) -> tuple[dict[str, str], dict[str, int]]:
     """Write the five products in dependency order, each read back from its files.
 
     Later products read the written earlier ones, so every step runs once and a
@@ -157,5 +156,3 @@ def source_validation(spark: SparkSession, tables: Tables, quarantine_root: str)
         t.users, t.devices, t.transactions, t.notifications, t.user_changes, t.country_code
     )
 
-
-del F
