@@ -84,8 +84,12 @@ def lifecycle_incremental_refresh(
     check_inputs(tables)
     loaded_tx = f"{root.rstrip('/')}/loaded/transactions"
     loaded_nt = f"{root.rstrip('/')}/loaded/notifications"
+    published = publish.read_manifest(spark, root).get("arrival_mark")
+    done_upto = dt.datetime.fromisoformat(published) if published else None
     counts = None
     for mark in marks:
+        if done_upto is not None and mark <= done_upto:
+            continue
         loads.load_increment(spark, tables.transactions, loaded_tx, TRANSACTIONS, key=None, until=mark)
         loads.load_increment(spark, tables.notifications, loaded_nt, NOTIFICATIONS, key=None, until=mark)
         current = tables.replace(
@@ -93,6 +97,9 @@ def lifecycle_incremental_refresh(
             notifications=loads.read_target(spark, loaded_nt, NOTIFICATIONS),
         )
         counts = lifecycle_refresh(spark, current, root, {"arrival_mark": mark.isoformat()}, **params)
+    if counts is None:
+        manifest = publish.read_manifest(spark, root)
+        counts = counts_frame(spark, {p: manifest["tables"][p]["rows"] for p in PRODUCTS})
     return counts
 
 

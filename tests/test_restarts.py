@@ -181,3 +181,21 @@ def test_schema_check_rejects_mistyped_input(spark, small_dir):
     bad = Tables(spark, small_dir).users.withColumn("user_id", F.col("user_id").cast("string"))
     with pytest.raises(SchemaMismatch):
         Tables(spark, small_dir, users=bad)
+
+
+def test_incremental_refresh_equals_full_refresh(spark, small_dir, workdir):
+    from compare import assert_same_rows
+
+    tables = Tables(spark, small_dir)
+    full_root, inc_root = f"{workdir}/full", f"{workdir}/incremental"
+    refresh.lifecycle_refresh(spark, tables, full_root)
+    marks = loads.arrival_marks(tables.transactions.unionByName(tables.notifications, allowMissingColumns=True), 3)
+    refresh.lifecycle_incremental_refresh(spark, tables, inc_root, marks[:2])
+    # A later run, after a stop, picks up from the committed marks.
+    refresh.lifecycle_incremental_refresh(spark, tables, inc_root, marks)
+    assert publish.read_manifest(spark, inc_root)["arrival_mark"] == marks[-1].isoformat()
+    for p in PRODUCTS:
+        assert_same_rows(
+            publish.read_published(spark, inc_root, p).toPandas(),
+            publish.read_published(spark, full_root, p).toPandas(),
+        )
