@@ -32,3 +32,20 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 def test_lookup_is_broadcast(spark, small_dir):
     assert "BroadcastHashJoin" in physical(jobs.cross_border_transactions(spark, small_dir))
+
+
+def _all_jobs():
+    import inspect
+
+    return sorted(
+        name
+        for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "lifecycle"
+    )
+
+
+@pytest.mark.parametrize("name", _all_jobs())
+def test_no_pairwise_joins_or_python_rows(spark, small_dir, name):
+    plan = physical(getattr(jobs, name)(spark, small_dir))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in plan
