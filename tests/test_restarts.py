@@ -128,8 +128,11 @@ def test_refresh_rerun_and_stopped_run(spark, small_dir, workdir):
     assert publish.read_published(spark, root, "spend_split").count() == first["spend_split"]
     second = {r["product"]: r["row_count"] for r in refresh.lifecycle_refresh(spark, tables, root).collect()}
     assert first == second
+    from compare import assert_same_rows
+
+    # Doubles may differ in the last bits between runs (summation order).
     for p in PRODUCTS:
-        assert same_rows(publish.read_published(spark, root, p), snapshot[p])
+        assert_same_rows(publish.read_published(spark, root, p).toPandas(), snapshot[p].toPandas())
 
 
 def test_snapshot_dates_are_kept_and_replaced_whole(spark, small_dir, workdir):
