@@ -37,10 +37,15 @@ def test_lookup_is_broadcast(spark, small_dir):
 def _all_jobs():
     import inspect
 
+    from banklens.plans import reference_sql
+
+    # Jobs with reference SQL get the same plan check in the SQL comparison tests.
+    covered = set(reference_sql.all_sql())
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "lifecycle"
+        and name not in covered
     )
 
 

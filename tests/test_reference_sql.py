@@ -10,8 +10,14 @@ SQL = reference_sql.all_sql()
 HEAVY = {"lifecycle_incremental_refresh", "churn_label_history"}
 
 
+PAIRWISE_OR_PYTHON = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
+
+
 def _check(spark, folder, name):
-    actual = getattr(jobs, name)(spark, folder).toPandas()
+    df = getattr(jobs, name)(spark, folder)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in PAIRWISE_OR_PYTHON if node in plan]
+    actual = df.toPandas()
     expected = duckdb_on(folder).execute(SQL[name]).df()
     actual = actual[[c for c in actual.columns]]
     assert_same_rows(actual, expected)
