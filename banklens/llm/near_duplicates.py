@@ -83,36 +83,71 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar(n_words, percent), "a long, b long")
 
 
+def _shingle_rows(n_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _ARROW_ROWS):
+                part = batch.slice(at, _ARROW_ROWS)
+                sets = shingle_sets(part["text"], n_words)
+                nodes = np.repeat(part["doc_id"].to_numpy(), [len(x) for x in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(sets).view(np.int64))], ["node", "shingle"])
+
+    return run
+
+
+def _can_link(members: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """The rows of ``members`` whose node has enough shingles in common with the others to link at all.
+
+    A shingle that no other member has is lost for every link. What remains bounds the
+    similarity to even the smallest set in the node's buckets.
+    """
+    known = texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    shingles = known.mapInArrow(_shingle_rows(n_words), "node long, shingle long")
+    single = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+    lost = single.groupBy("node").agg(F.count("*").alias("lost"))
+    smallest = materialize(members.groupBy("key").agg(F.min("size").alias("smallest")), "smallest")
+    nodes = members.join(smallest, "key").groupBy("node", "size").agg(F.min("smallest").alias("smallest")).join(lost, "node", "left")
+    common = F.col("size") - F.coalesce("lost", F.lit(0))
+    partner = F.greatest("smallest", F.ceil(F.col("size") * percent / 100))
+    able = nodes.where(100 * common >= percent * (F.col("size") + partner - common)).select("node")
+    return materialize(members.join(materialize(able, "able"), "node"), "members")
+
+
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` in buckets that hold more than one component."""
+    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return materialize(members.join(materialize(mixed.select("key"), "mixed"), "key"), "members")
+
+
 def _link_buckets(members: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Components of all documents that share buckets: ``node`` and ``component``.
 
     Each round compares a few pivots of every bucket with the members of other
-    components, then retires the pivots. A bucket is done when one component is left in
-    it. So no link between different components is lost, while a large group of copies
-    costs about one comparison for each copy instead of one for each pair.
+    components, then retires the pivots and all members that cannot link any more. A
+    bucket is done when one component is left in it. So no link between different
+    components is lost, while a large group of copies costs a few comparisons for each
+    copy instead of one for each pair.
     """
     spark = members.sparkSession
     labels = spark.createDataFrame([], "node long, component long")
     compared = spark.createDataFrame([], "a long, b long")
-    pivots_each = 1
-    while True:
-        placed = members.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-        placed = materialize(placed, "placed")
-        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = materialize(placed.join(materialize(mixed.select("key"), "mixed"), "key"), "members")
-        if members.isEmpty():
-            return labels
+    members, pivots_each = members.withColumn("component", F.col("node")), 1
+    while not members.isEmpty():
         slot = F.pmod(F.xxhash64("node"), F.lit(pivots_each))
-        pivots = members.groupBy("key", slot).agg(F.min(F.struct("node", "component")).alias("pivot"))
-        pivots = materialize(pivots.select("key", "pivot.*").toDF("key", "pivot", "pivot_component"), "pivots")
+        pivots = members.groupBy("key", slot).agg(F.min(F.struct(F.xxhash64(F.lit(pivots_each), "node"), "node", "component")).alias("pivot"))
+        pivots = materialize(pivots.select("key", "pivot.node", "pivot.component").toDF("key", "pivot", "pivot_component"), "pivots")
         pairs = members.join(pivots, "key").where("component != pivot_component")
         pairs = pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
         pairs = materialize(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        links = _confirmed(pairs, texts, n_words, percent)
-        labels = connected_components(links.unionByName(labels.toDF("a", "b")))
         compared = compared.unionByName(pairs)
-        members = members.join(pivots.select("key", F.col("pivot").alias("node")), ["key", "node"], "left_anti").select("key", "node")
+        labels = connected_components(_confirmed(pairs, texts, n_words, percent).unionByName(labels.toDF("a", "b")))
+        rest = members.drop("component").join(pivots.select("key", F.col("pivot").alias("node")), ["key", "node"], "left_anti")
+        rest = rest.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        members = _open_buckets(materialize(rest, "members"))
+        if not members.isEmpty():
+            members = _open_buckets(_can_link(members, texts, n_words, percent))
         pivots_each *= 8
+    return labels
 
 
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, miss: float = 2e-4) -> DataFrame:
@@ -139,8 +174,9 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, miss:
         F.min("doc_id").alias("node"), F.first("left").alias("left"), F.first("right").alias("right")
     )
     nodes = materialize(nodes.where("node is not null"), "nodes")
-    keys = nodes.select("node", "right", F.explode("left").alias("l")).select("node", "l", F.explode("right").alias("r"))
-    keys = keys.select(F.xxhash64("l", "r").alias("key"), "node")
+    size = F.col("n_shingles").alias("size")
+    keys = nodes.select("node", size, "right", F.explode("left").alias("l")).select("node", "size", "l", F.explode("right").alias("r"))
+    keys = keys.select(F.xxhash64("l", "r").alias("key"), "node", "size")
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = materialize(keys.join(materialize(shared.select("key"), "shared"), "key"), "members")
     candidates = materialize(members.select(F.col("node").alias("doc_id")).distinct(), "candidates")
