@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from banklens.llm.common import read_table, text_or_empty
 from banklens.sources.storage import scratch_path
 
-#: Words whose ids a worker remembers; at the bound it starts afresh.
-REMEMBERED_WORDS = 600_000
+#: Words whose ids a worker remembers; at the bound only those that are used again stay.
+REMEMBERED_WORDS = 400_000
 
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -48,17 +48,25 @@ class WordTokenizer(dict):
 
         super().__init__()
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._older: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _word_ids(self, word: bytes) -> bytes:
         stem = word.rstrip(_PUNCTUATION)
         if len(stem) < len(word) and stem[-1:].isalnum():  # punctuation behind a letter or digit is a token run of its own
             return self[stem] + self[word[len(stem):]]
+        if word.isalpha():  # a-z only: nothing to normalise or split
+            return np.array([t.id for t in self._tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
+        return self._ids(word.decode())
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._older.get(word) or self._word_ids(word)
         if len(self) >= REMEMBERED_WORDS:
+            self._older = dict(self)
             self.clear()
-        ids = self[word] = self._ids(word.decode())
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
