@@ -264,7 +264,8 @@ def cohort_retention(
     )
     last = F.lit(last_month)
     grid = (
-        cohorts.groupBy("cohort")
+        cohorts.filter(F.col("cohort") <= last)
+        .groupBy("cohort")
         .agg(F.count(F.lit(1)).alias("cohort_size"))
         .withColumn(
             "month_offset",

@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from banklens.operators import history, models, quality, reports, sketches, survival
-from banklens.plans import loads, products, refresh
+from banklens.operators import campaigns, history, models, quality, reports, sketches, survival
+from banklens.plans import loads, products, publish, refresh
 from banklens.plans.products import Lifecycle
-from banklens.sources.schemas import NOTIFICATIONS, TRANSACTIONS, Tables
+from banklens.sources.schemas import NOTIFICATIONS, TRANSACTIONS, Tables, table_path
 from banklens.sources.storage import materialize, scratch_path
 from banklens.streaming import pipelines
 
@@ -260,8 +261,7 @@ def churn_label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_user_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return history.apply_user_changes(t.users, t.user_changes)
+    return refresh.apply_user_changes(spark, Tables(spark, tables_dir), scratch_path(spark, "users"))
 
 
 def user_settings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,7 +307,8 @@ def notification_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _churn_training_rows(spark, tables_dir)
     risk = models.churn_risk_scores(rows, models.fit_churn_model(rows))
-    return models.customer_lifetime_value(risk, rows, Tables(spark, tables_dir).transactions)
+    t = Tables(spark, tables_dir)
+    return models.customer_lifetime_value(risk, rows, t.transactions, t.users)
 
 
 # Published tables. Each job works in a fresh folder under the session's shared
@@ -332,6 +333,11 @@ def product_snapshot_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def publish_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    refresh.register_sources(spark, tables_dir, "bank_raw")
+    return refresh.publish_to_catalog(spark, "bank_raw", "bank_products", scratch_path(spark, "catalog"))
+
+
 def erase_closed_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.erase_closed_accounts(spark, Tables(spark, tables_dir), scratch_path(spark, "erase"))
 
@@ -356,7 +362,7 @@ def load_notifications_incremental(spark: SparkSession, tables_dir: str) -> Data
 
 # Streams over the raw files of ``tables_dir``.
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return pipelines.stream_table(spark, tables_dir, pipelines.SCHEMAS[name], f"{name}.parquet")
+    return pipelines.stream_table(spark, table_path(tables_dir, name), pipelines.SCHEMAS[name])
 
 
 def stream_transactions_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,3 +408,34 @@ def segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.segment_profiles(
         segments, life.engagement_zscores, life.engagement_score, life.churn_labels, life.user_profile
     )
+
+
+# Campaigns and backtests
+BACKTEST_START = dt.date(2019, 4, 16)
+
+
+def winback_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audience is published as a table, replaced whole by each run."""
+    life = lifecycle(spark, tables_dir)
+    current = history.apply_user_changes(life.tables.users, life.tables.user_changes)
+    root = scratch_path(spark, "winback")
+    publish.publish(spark, root, {"audience": campaigns.winback_audience(current, life.churn_labels, life.engagement_score)})
+    return publish.read_published(spark, root, "audience")
+
+
+def churn_label_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return campaigns.churn_label_accuracy(products.churn_label_history(t.users, t.transactions, t.notifications), t.transactions)
+
+
+def engagement_score_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores come only from rows before the start, so nothing later can move a customer."""
+    t = Tables(spark, tables_dir)
+    known = {n: getattr(t, n).where(F.col("created_date") < F.lit(BACKTEST_START)) for n in ("users", "transactions", "notifications")}
+    deciles = reports.score_deciles(Lifecycle(t.replace(**known)).engagement_score)
+    return campaigns.engagement_score_backtest(deciles, t.transactions, BACKTEST_START)
+
+
+def spend_around_tier_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return campaigns.spend_around_tier_change(history.user_settings_history(t.users, t.user_changes), t.users, t.transactions)

@@ -1,9 +1,10 @@
 """Publishing tables whole: versioned folders made visible by one manifest write.
 
 Every write goes to a fresh folder that nobody reads yet; a small manifest file,
-written last in one call, names the folders that make up the current state. A
-run that stops before the manifest leaves only unreferenced folders behind, so
-readers never see a partial, doubled or mixed set of tables. Nothing is deleted:
+written last, names the folders that make up the current state. Manifests are
+numbered and never overwritten, and readers take the newest complete one. So a run
+that stops before or while it writes its manifest leaves the previous state in
+force, and readers never see a partial, doubled or mixed set of tables. Nothing is deleted:
 earlier versions stay readable until an operator's retention job removes them.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from banklens.sources.storage import list_names, read_text, write_text
 
-MANIFEST = "_manifest.json"
+MANIFESTS = "_manifests"
 
 
 def new_version(root: str, name: str) -> str:
@@ -31,14 +32,30 @@ def write_version(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def _complete(text: str | None) -> dict | None:
+    """The manifest in ``text``, or None when its writer stopped halfway."""
+    try:
+        found = json.loads(text or "")
+    except ValueError:
+        return None
+    return found if isinstance(found, dict) else None
+
+
 def read_manifest(spark: SparkSession, root: str) -> dict:
-    text = read_text(spark, f"{root.rstrip('/')}/{MANIFEST}")
-    return json.loads(text) if text else {}
+    """The newest complete manifest under ``root``; empty before the first."""
+    folder = f"{root.rstrip('/')}/{MANIFESTS}"
+    for name in sorted(list_names(spark, folder), reverse=True):
+        if name.endswith(".json") and (found := _complete(read_text(spark, f"{folder}/{name}"))) is not None:
+            return found
+    return {}
 
 
 def commit_manifest(spark: SparkSession, root: str, manifest: dict) -> None:
-    """Make ``manifest`` the current state of ``root`` in one file write."""
-    write_text(spark, f"{root.rstrip('/')}/{MANIFEST}", json.dumps(manifest, sort_keys=True, default=str))
+    """Make ``manifest`` the current state of ``root`` by a new, higher-numbered file."""
+    folder = f"{root.rstrip('/')}/{MANIFESTS}"
+    numbers = [int(n.removesuffix(".json")) for n in list_names(spark, folder) if n.endswith(".json")]
+    text = json.dumps(manifest, sort_keys=True, default=str)
+    write_text(spark, f"{folder}/{max(numbers, default=-1) + 1:012d}.json", text)
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:

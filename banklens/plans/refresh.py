@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from banklens.operators import history, quality
 from banklens.plans import loads, publish
 from banklens.plans.products import PRODUCTS, Lifecycle
-from banklens.sources.schemas import NOTIFICATIONS, SCHEMAS, TRANSACTIONS, Tables
+from banklens.sources.schemas import NOTIFICATIONS, SCHEMAS, TRANSACTIONS, Tables, table_path
 
 PRODUCT_INPUTS = ("users", "devices", "transactions", "notifications", "country_code")
 
@@ -108,27 +109,78 @@ def product_snapshot_export(
 ) -> DataFrame:
     """Write dated snapshots of the five products under ``root``.
 
-    Each snapshot lives in ``product=<name>/snapshot_date=<date>/``, published
-    through that folder's own manifest: earlier dates are never touched, and a
-    second export of one date switches that date to the new files whole.
+    The five products of a date become visible together, by one manifest. Earlier
+    dates are never touched, and a second export of one date replaces it whole.
     """
     check_inputs(tables)
     life = Lifecycle(tables, **params)
-    counts = {}
+    written = {}
     for name in PRODUCTS:
-        folder = f"{root.rstrip('/')}/product={name}/snapshot_date={snapshot_date.isoformat()}"
-        written = publish.publish(spark, folder, {"data": life.product(name)})
-        life.__dict__[name] = publish.read_published(spark, folder, "data")
+        key = _snapshot_key(name, snapshot_date)
+        path = publish.write_version(life.product(name), root, key)
+        life.__dict__[name] = spark.read.parquet(path)
         if name == "engagement_kpis":
             life.__dict__["scoring_kpis"] = life.__dict__[name]
-        counts[name] = written["data"]
-    rows = [(name, snapshot_date, n) for name, n in counts.items()]
+        written[key] = {"path": path, "rows": life.__dict__[name].count()}
+    manifest = publish.read_manifest(spark, root)
+    publish.commit_manifest(spark, root, {**manifest, "tables": {**manifest.get("tables", {}), **written}})
+    rows = [(name, snapshot_date, written[_snapshot_key(name, snapshot_date)]["rows"]) for name in PRODUCTS]
     return spark.createDataFrame(rows, "product string, snapshot_date date, row_count bigint")
 
 
+def _snapshot_key(product: str, snapshot_date: dt.date) -> str:
+    return f"product={product}/snapshot_date={snapshot_date.isoformat()}"
+
+
 def read_snapshot(spark: SparkSession, root: str, product: str, snapshot_date: dt.date) -> DataFrame:
-    folder = f"{root.rstrip('/')}/product={product}/snapshot_date={snapshot_date.isoformat()}"
-    return publish.read_published(spark, folder, "data")
+    return publish.read_published(spark, root, _snapshot_key(product, snapshot_date))
+
+
+def apply_user_changes(spark: SparkSession, tables: Tables, root: str) -> DataFrame:
+    """Merge the change feed into the published ``users`` table under ``root``.
+
+    The latest change applied to each user, closures included, is published with the
+    table. So a feed may be applied twice, in pieces and in any order: the latest change
+    wins, and a stopped run leaves the table as it was.
+    """
+    changes = history.latest_changes(tables.user_changes)
+    if publish.read_manifest(spark, root).get("tables"):
+        applied = publish.read_published(spark, root, "applied_changes")
+        changes = history.latest_changes(changes.unionByName(applied))
+    changes = spark.read.parquet(publish.write_version(changes, root, "latest_changes"))
+    merged = history.apply_user_changes(tables.users, changes)
+    publish.publish(spark, root, {"users": merged, "applied_changes": changes})
+    return publish.read_published(spark, root, "users")
+
+
+def register_sources(spark: SparkSession, tables_dir: str, schema: str, names: tuple[str, ...] = PRODUCT_INPUTS) -> None:
+    """Give the raw tables of a folder their names in a catalog schema."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+    for name in names:
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{table_path(tables_dir, name)}`")
+
+
+def publish_to_catalog(spark: SparkSession, source: str, target: str, root: str, **params) -> DataFrame:
+    """Compute the five products from catalog schema ``source`` and name them in ``target``.
+
+    All products are written under ``root`` before the first name changes, and each name
+    switches to its new files at once. A missing or mistyped source stops the run before
+    that. Returns one row per product and column, with its type and how many rows have a
+    value.
+    """
+    life = Lifecycle(Tables.from_catalog(spark, source, PRODUCT_INPUTS), **params)
+    versions, _ = compute_products(life, spark, root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {target}")
+    rows = []
+    for name, path in versions.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {target}.{name} AS SELECT * FROM parquet.`{path}`")
+        published = spark.table(f"{target}.{name}")
+        counts = published.agg(F.count("*"), *(F.count(c) for c in published.columns)).first()
+        for position, (column, data_type) in enumerate(published.dtypes, 1):
+            rows.append((name, column, position, data_type, counts[0], counts[position]))
+    return spark.createDataFrame(
+        rows, "product string, column_name string, position int, data_type string, row_count bigint, non_null bigint"
+    )
 
 
 ERASE_TABLES = ("users", "devices", "transactions", "notifications")

@@ -149,6 +149,11 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.tables_dir, name)
         return self._cache[name]
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, schema: str, names: tuple[str, ...]) -> "Tables":
+        """The tables ``names`` of a catalog schema, all looked up and checked at once."""
+        return cls(spark, schema, **{name: spark.table(f"{schema}.{name}") for name in names})
+
     def replace(self, **overrides: DataFrame) -> "Tables":
         """A copy of this view with some tables swapped for other DataFrames."""
         fresh = Tables(self.spark, self.tables_dir)

@@ -30,24 +30,22 @@ from banklens.functions.numeric import ratio
 from banklens.operators.spend import completed, cross_border_transactions
 from banklens.plans import publish
 from banklens.sources.schemas import NOTIFICATIONS, TRANSACTIONS
+from banklens.sources.storage import is_file
 
 TABLE = "table"
 
 
 def stream_table(
-    spark: SparkSession,
-    folder: str,
-    schema: T.StructType,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A file stream of Parquet rows with a declared schema, in file order."""
+    """A file stream of Parquet rows with a declared schema; ``path`` is a file or a folder of files."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if is_file(spark, path):  # Spark streams folders, so take the one file of its folder
+        path, _, name = path.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(path)
 
 
 @dataclass
@@ -61,6 +59,7 @@ class UpsertSink:
 
     root: str
     keys: Sequence[str]
+    schema: T.StructType
     finish: Callable[[DataFrame], DataFrame] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -82,6 +81,10 @@ class UpsertSink:
         publish.publish(spark, self.root, {TABLE: merged}, extra={"batch_id": batch_id})
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The merged table; without any batch so far, an empty one with its columns."""
+        if TABLE not in publish.read_manifest(spark, self.root).get("tables", {}):
+            nothing = spark.createDataFrame([], self.schema)
+            return self.finish(nothing) if self.finish else nothing
         return publish.read_published(spark, self.root, TABLE)
 
 
@@ -91,6 +94,13 @@ def run(query_builder) -> None:
     query.awaitTermination()
 
 
+def upsert(updates: DataFrame, root: str, keys: Sequence[str], finish: Callable[[DataFrame], DataFrame] | None = None) -> UpsertSink:
+    """Run a stream of updated keyed rows into an :class:`UpsertSink` under ``root``."""
+    sink = UpsertSink(_path(root, "sink"), keys, updates.schema, finish)
+    run(updates.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", _path(root, "checkpoint")))
+    return sink
+
+
 def _path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
@@ -129,13 +139,7 @@ def spend_split(stream: DataFrame, users: DataFrame, country_code: DataFrame, ro
         F.sum("national_amount").alias("national_amount"),
         F.sum("amount_usd").alias("global_amount"),
     )
-    sink = UpsertSink(_path(root, "sink"), ["user_id"], _spend_ratios)
-    run(
-        sums.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", _path(root, "checkpoint"))
-    )
-    return sink
+    return upsert(sums, root, ["user_id"], _spend_ratios)
 
 
 def late_after(hours: int) -> Column:
@@ -162,13 +166,7 @@ def daily_user_spend(stream: DataFrame, root: str, late_hours: int = 72) -> Upse
     daily = counted.groupBy("user_id", F.to_date("created_date").alias("day")).agg(
         F.count(F.lit(1)).alias("completed_count"), F.sum("amount_usd").alias("completed_amount")
     )
-    sink = UpsertSink(_path(root, "sink"), ["user_id", "day"])
-    run(
-        daily.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", _path(root, "checkpoint"))
-    )
-    return sink
+    return upsert(daily, root, ["user_id", "day"])
 
 
 def notification_counts_hourly(stream: DataFrame, root: str, late_hours: int = 24) -> UpsertSink:
@@ -178,13 +176,7 @@ def notification_counts_hourly(stream: DataFrame, root: str, late_hours: int = 2
         F.count_if(F.col("status") == "SENT").alias("sent_count"),
         F.count_if(F.col("status") == "FAILED").alias("failed_count"),
     )
-    sink = UpsertSink(_path(root, "sink"), ["hour_start", "reason", "channel"])
-    run(
-        counts.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", _path(root, "checkpoint"))
-    )
-    return sink
+    return upsert(counts, root, ["hour_start", "reason", "channel"])
 
 
 def _activity_mean(df: DataFrame) -> DataFrame:
@@ -207,13 +199,7 @@ def user_activity_summary(stream: DataFrame, root: str) -> UpsertSink:
         F.sum("amount_usd").alias("_amount_sum"),
         F.count("amount_usd").alias("_amount_count"),
     )
-    sink = UpsertSink(_path(root, "sink"), ["user_id"], _activity_mean)
-    run(
-        summary.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", _path(root, "checkpoint"))
-    )
-    return sink
+    return upsert(summary, root, ["user_id"], _activity_mean)
 
 
 SCHEMAS = {"transactions": TRANSACTIONS, "notifications": NOTIFICATIONS}

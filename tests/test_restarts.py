@@ -108,8 +108,9 @@ def test_hourly_notification_stream_restart(spark, small_dir, workdir):
 
 
 def test_upsert_sink_skips_replayed_batches(spark, workdir):
-    sink = pipelines.UpsertSink(f"{workdir}/sink", ["k"])
     first = spark.createDataFrame([(1, "a"), (None, "b")], "k int, v string")
+    sink = pipelines.UpsertSink(f"{workdir}/sink", ["k"], first.schema)
+    assert sink.read(spark).count() == 0
     sink(first, 0)
     sink(spark.createDataFrame([(1, "c")], "k int, v string"), 1)
     sink(spark.createDataFrame([(1, "zzz")], "k int, v string"), 1)
@@ -202,3 +203,66 @@ def test_incremental_refresh_equals_full_refresh(spark, small_dir, workdir):
             publish.read_published(spark, inc_root, p).toPandas(),
             publish.read_published(spark, full_root, p).toPandas(),
         )
+
+
+def _damage_next_manifest(root):
+    """Leave behind what a stop while writing a manifest can leave: an empty and a half-written file."""
+    folder = f"{root}/{publish.MANIFESTS}"
+    last = max(int(n.removesuffix(".json")) for n in os.listdir(folder) if n.endswith(".json"))
+    for number, text in ((last + 1, ""), (last + 2, '{"tables": {"users": ')):
+        with open(f"{folder}/{number:012d}.json", "w") as out:
+            out.write(text)
+
+
+def test_stopped_manifest_write_keeps_the_previous_state(spark, workdir):
+    batches = [spark.createDataFrame([(k, v)], "k int, v string") for k, v in ((1, "a"), (2, "b"))]
+    sink = pipelines.UpsertSink(f"{workdir}/sink", ["k"], batches[0].schema)
+    sink(batches[0], 0)
+    _damage_next_manifest(f"{workdir}/sink")
+    assert sink.read(spark).count() == 1
+    sink(batches[1], 1)
+    assert sorted(r["k"] for r in sink.read(spark).collect()) == [1, 2]
+
+
+def test_streams_read_files_folders_and_empty_tables(spark, small_dir, workdir):
+    from banklens.plans import jobs
+
+    tables = Tables(spark, small_dir)
+    for kind in ("folder", "empty"):
+        for name in ("users", "country_code", "transactions", "notifications"):
+            df = getattr(tables, name)
+            (df.limit(0) if kind == "empty" else df.repartition(3)).write.parquet(f"{workdir}/{kind}/{name}.parquet")
+    for job in (jobs.stream_spend_split, jobs.stream_transactions_dedup, jobs.stream_daily_user_spend,
+                jobs.stream_notification_counts_hourly, jobs.stream_user_activity_summary):
+        one_file = job(spark, small_dir)
+        assert one_file.count() > 0
+        assert same_rows(job(spark, f"{workdir}/folder"), one_file)
+        nothing = job(spark, f"{workdir}/empty")
+        assert nothing.count() == 0 and nothing.columns == one_file.columns
+
+
+def test_user_changes_merge_in_pieces_in_any_order(spark, small_dir, workdir):
+    from banklens.operators import history
+
+    tables = Tables(spark, small_dir)
+    whole = history.apply_user_changes(tables.users, tables.user_changes)
+    late_first = [tables.user_changes.where(f"change_id % 3 = {i}") for i in (2, 0, 1)]
+    for piece in [*late_first, late_first[0]]:
+        merged = refresh.apply_user_changes(spark, tables.replace(user_changes=piece), f"{workdir}/users")
+        _damage_next_manifest(f"{workdir}/users")
+    assert same_rows(merged, whole)
+
+
+def test_catalog_names_serve_whole_products_or_stay(spark, small_dir, workdir):
+    import pytest
+
+    refresh.register_sources(spark, small_dir, "raw_test")
+    described = refresh.publish_to_catalog(spark, "raw_test", "products_test", f"{workdir}/a").collect()
+    assert len(described) == 57
+    split = spark.table("products_test.spend_split")
+    before = split.count()
+    assert {r["row_count"] for r in described if r["product"] == "spend_split"} == {before}
+    spark.sql("DROP VIEW raw_test.devices")
+    with pytest.raises(Exception, match="devices"):
+        refresh.publish_to_catalog(spark, "raw_test", "products_test", f"{workdir}/b")
+    assert spark.table("products_test.spend_split").count() == before
