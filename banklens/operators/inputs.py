@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from banklens.sources.storage import materialize
+
 TIMELINE_COLUMNS = ("user_id", "created_date", "transactions_type", "reason", "event_source")
 
 
@@ -59,12 +61,11 @@ def users_with_devices(users: DataFrame, devices: DataFrame) -> DataFrame:
 def transactions_with_devices(transactions: DataFrame, devices: DataFrame) -> DataFrame:
     """Every transactions row with its owner's device type (NULL without a device row).
 
-    The device side has one row per user, so no transaction is multiplied. A user
-    holding a large share of transactions makes one join partition large; adaptive
-    execution splits that partition (skew join) because the device side is the
-    small, unique side.
+    The device side has one row per user, so no transaction is multiplied. It is written
+    first: adaptive execution splits the partition of a user with very many transactions
+    only when both sides of the join are plain tables.
     """
-    return transactions.join(device_per_user(devices), "user_id", "left").select(
+    return transactions.join(materialize(device_per_user(devices), "devices"), "user_id", "left").select(
         *transactions.columns, "devices_type"
     )
 

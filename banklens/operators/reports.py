@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from banklens.functions.dates import month_start, months_between_calendar
 from banklens.functions.numeric import money_sum, ratio, round_half_away_int
 from banklens.operators.spend import completed
+from banklens.sources.storage import materialize
 
 DATA_END_MONTH = dt.date(2019, 5, 1)
 
@@ -336,25 +337,23 @@ def score_deciles(score: DataFrame, buckets_per_unit: int = 1000) -> DataFrame:
     table), and ranks are taken inside each bucket only.
     """
     scored = score.filter(F.col("engagement_score").isNotNull()).select("user_id", "engagement_score")
-    keyed = scored.withColumn("_b", F.floor(F.col("engagement_score") * buckets_per_unit))
+    # Customers with one score share a rank, so each distinct score is ranked once.
+    scores = scored.groupBy("engagement_score").agg(F.count("*").alias("_n"))
+    scores = scores.withColumn("_b", F.floor(F.col("engagement_score") * buckets_per_unit))
     # At most 100 x buckets_per_unit + 1 buckets exist whatever the row count, so the
     # prefix sum over them is a small single-task step and safe to broadcast.
-    sizes = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
-    prefix = sizes.select(
-        "_b",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-    )
+    sizes = scores.groupBy("_b").agg(F.sum("_n").alias("_size"))
+
+    def earlier(window: Window, column: str) -> Column:
+        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    prefix = sizes.select("_b", earlier(Window.orderBy("_b"), "_size").alias("_before"))
+    lower = F.col("_before") + earlier(Window.partitionBy("_b").orderBy("engagement_score"), "_n")
     n = scored.select(F.count(F.lit(1))).scalar()
-    inner = Window.partitionBy("_b").orderBy("engagement_score")
-    ranked = keyed.withColumn("_rank", F.rank().over(inner)).join(F.broadcast(prefix), "_b", "inner")
-    lower = F.col("_before") + F.col("_rank") - 1
-    return ranked.select(
-        "user_id",
-        "engagement_score",
-        (F.floor(lower * 10 / n) + 1).cast("int").alias("decile"),
+    deciles = scores.join(F.broadcast(prefix), "_b").select(
+        "engagement_score", (F.floor(lower * 10 / n) + 1).cast("int").alias("decile")
     )
+    return scored.join(materialize(deciles, "deciles"), "engagement_score").select("user_id", "engagement_score", "decile")
 
 
 def notification_channel_summary(notifications: DataFrame) -> DataFrame:

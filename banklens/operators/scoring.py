@@ -51,14 +51,11 @@ def feature_stats(kpis: DataFrame, features: Sequence[str] = SCORED_FEATURES) ->
     ).select("s.feature", "s.non_null", "s.mean", "s.stddev")
 
 
-def _zscore(kpis: DataFrame, column: str, null_as_zero: bool) -> Column:
+def _zscore(column: str, mean: float | None, sd: float | None, null_as_zero: bool) -> Column:
+    """Standardized ``column``; 0 throughout when the values do not vary."""
     x = F.col(column).cast("double")
-    mean = kpis.select(F.avg(F.col(column).cast("double"))).scalar()
-    sd = kpis.select(F.stddev_samp(F.col(column).cast("double"))).scalar()
-    standardized = F.when(sd.isNull() | (sd == 0), F.lit(0.0)).otherwise((x - mean) / sd)
-    return F.when(x.isNull(), F.lit(0.0) if null_as_zero else F.lit(None).cast("double")).otherwise(
-        standardized
-    )
+    standardized = (x - F.lit(mean)) / F.lit(sd) if sd else F.lit(0.0)
+    return F.when(x.isNull(), F.lit(0.0) if null_as_zero else F.lit(None).cast("double")).otherwise(standardized)
 
 
 def engagement_zscores(
@@ -66,10 +63,12 @@ def engagement_zscores(
     features: Sequence[str] = SCORED_FEATURES,
     null_as_zero: Sequence[str] = NULL_AS_ZERO,
 ) -> DataFrame:
-    """Per-user z-scores of the scored indicators and their unscaled sum."""
-    scores = [
-        _zscore(kpis, c, c in null_as_zero).alias(f"{c}_score") for c in features
-    ]
+    """Per-user z-scores of the scored indicators and their unscaled sum.
+
+    The population statistics are computed first, in one pass, and enter the plan as numbers.
+    """
+    stats = {r["feature"]: r for r in feature_stats(kpis, features).collect()}
+    scores = [_zscore(c, stats[c]["mean"], stats[c]["stddev"], c in null_as_zero).alias(f"{c}_score") for c in features]
     raw = None
     for c in features:
         raw = F.col(f"{c}_score") if raw is None else raw + F.col(f"{c}_score")
@@ -78,9 +77,8 @@ def engagement_zscores(
 
 def min_max_scale(df: DataFrame, column: str, scale: float = 100.0) -> Column:
     """``(x - min) / (max - min) * scale`` over non-NULL values; NULL when max equals min."""
-    lo = df.select(F.min(column)).scalar()
-    hi = df.select(F.max(column)).scalar()
-    return F.when(hi != lo, (F.col(column) - lo) / (hi - lo) * scale)
+    lo, hi = df.agg(F.min(column), F.max(column)).first()
+    return (F.col(column) - F.lit(lo)) / F.lit(hi - lo) * scale if lo != hi else F.lit(None).cast("double")
 
 
 def engagement_score(kpis: DataFrame, profile: DataFrame) -> DataFrame:

@@ -129,10 +129,15 @@ class Lifecycle:
     def notification_response_metrics(self) -> DataFrame:
         return engagement_ops.response_metrics_from_linked(self.linked_instants, self.churn_threshold)
 
+    @cached_property
+    def shared_profile(self) -> DataFrame:
+        """The profile written to the checkpoint folder: indicators and scores both read it."""
+        return materialize(self.user_profile)
+
     @cached_property
     def engagement_kpis(self) -> DataFrame:
         return engagement_ops.engagement_kpis(
-            self.notification_response_metrics, self.user_profile, self.foreign_country_count
+            self.notification_response_metrics, self.shared_profile, self.foreign_country_count
         )
 
     @cached_property
@@ -151,7 +156,7 @@ class Lifecycle:
 
     @cached_property
     def engagement_score(self) -> DataFrame:
-        return scoring.engagement_score(self.scoring_kpis, self.user_profile)
+        return scoring.engagement_score(self.scoring_kpis, self.shared_profile)
 
     def product(self, name: str) -> DataFrame:
         if name not in PRODUCTS:

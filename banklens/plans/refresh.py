@@ -33,6 +33,12 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], **fixed) -> DataFr
     return spark.createDataFrame(rows, f"product string{extra}, row_count bigint")
 
 
+def _use_written(life: Lifecycle, name: str, written: DataFrame) -> None:
+    """Let later products read ``name`` from its files instead of computing it again."""
+    shared = {"engagement_kpis": "scoring_kpis", "user_profile": "shared_profile"}
+    life.__dict__[name] = life.__dict__[shared.get(name, name)] = written
+
+
 def compute_products(life: Lifecycle, spark: SparkSession, root: str) -> tuple[dict[str, str], dict[str, int]]:
     """Write the five products in dependency order, each read back from its files.
 
@@ -44,9 +50,7 @@ def compute_products(life: Lifecycle, spark: SparkSession, root: str) -> tuple[d
     for name in PRODUCTS:
         path = publish.write_version(life.product(name), root, name)
         written = spark.read.parquet(path)
-        life.__dict__[name] = written
-        if name == "engagement_kpis":
-            life.__dict__["scoring_kpis"] = written
+        _use_written(life, name, written)
         versions[name] = path
         counts[name] = written.count()
     return versions, counts
@@ -118,10 +122,9 @@ def product_snapshot_export(
     for name in PRODUCTS:
         key = _snapshot_key(name, snapshot_date)
         path = publish.write_version(life.product(name), root, key)
-        life.__dict__[name] = spark.read.parquet(path)
-        if name == "engagement_kpis":
-            life.__dict__["scoring_kpis"] = life.__dict__[name]
-        written[key] = {"path": path, "rows": life.__dict__[name].count()}
+        product = spark.read.parquet(path)
+        _use_written(life, name, product)
+        written[key] = {"path": path, "rows": product.count()}
     manifest = publish.read_manifest(spark, root)
     publish.commit_manifest(spark, root, {**manifest, "tables": {**manifest.get("tables", {}), **written}})
     rows = [(name, snapshot_date, written[_snapshot_key(name, snapshot_date)]["rows"]) for name in PRODUCTS]
