@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +26,6 @@ from banklens.sources.storage import scratch_path
 #: Words whose ids a worker remembers; at the bound only those that are used again stay.
 REMEMBERED_WORDS = 400_000
 
-_PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.create.index": "true",
@@ -35,6 +36,21 @@ ORC_OPTIONS = {
 }
 
 
+def _packed(ids: list[int]) -> bytes:
+    """Ids as 32-bit integers; every platform that Spark runs on is little-endian."""
+    return array("I", ids).tobytes()
+
+
+def _byte_symbols() -> dict[int, str]:
+    """The character that stands for each byte of a non-ASCII letter in byte-level vocabularies."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    level, symbols = ByteLevel(add_prefix_space=False, use_regex=False), {}
+    for char in map(chr, (*range(0x80, 0x800), *range(0x1000, 0xE000, 0x1000), 0x800, 0xE000, 0xF000, 0x10000, 0x40000, 0x80000, 0xC0000, 0x100000)):
+        symbols |= zip(char.encode(), level.pre_tokenize_str(char)[0][0], strict=True)
+    return symbols
+
+
 class WordTokenizer(dict):
     """Token ids of texts for a vocabulary that drops white space and case.
 
@@ -49,17 +65,20 @@ class WordTokenizer(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._older: dict[bytes, bytes] = {}
+        self._symbols = _byte_symbols()
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _word_ids(self, word: bytes) -> bytes:
-        stem = word.rstrip(_PUNCTUATION)
-        if len(stem) < len(word) and stem[-1:].isalnum():  # punctuation behind a letter or digit is a token run of its own
-            return self[stem] + self[word[len(stem):]]
-        if word.isalpha():  # a-z only: nothing to normalise or split
-            return np.array([t.id for t in self._tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
-        return self._ids(word.decode())
+        text = word.decode()
+        stem = text.rstrip(punctuation)
+        if len(stem) < len(text) and stem[-1:].lower().isalnum():  # punctuation behind a letter or digit is a token run of its own
+            end = len(stem) - len(text)
+            return self[word[:end]] + self[word[end:]]
+        if text.isalpha() and text == text.lower() and is_normalized("NFC", text):  # nothing to normalise or split
+            return _packed([t.id for t in self._tokenizer.model.tokenize(word.decode("latin-1").translate(self._symbols))])
+        return self._ids(text)
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self._older.get(word) or self._word_ids(word)

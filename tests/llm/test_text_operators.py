@@ -96,7 +96,7 @@ def test_tokens_round_trip(spark, workdir):
 
     whole = Tokenizer.from_file(VOCABULARY)
     rng = random.Random(3)
-    texts = [None, "", "It's 12 dogs', don't.", "<|endoftext|> <|ENDOFTEXT|>"] + [random_text(rng, "aBc'sT.,! \ńéÉß1漢-_<|>Σ\x85", 40) for _ in range(300)]
+    texts = [None, "", "It's 12 dogs', don't.", "<|endoftext|> <|ENDOFTEXT|>"] + [random_text(rng, "aBc'sT.,! \ńéÉß1漢퀀𐐨-_<|>Σ\x85", 40) for _ in range(300)]
     docs, path = frame(spark, texts), f"{workdir}/tokens"
     tokens.write_tokens(docs, path, VOCABULARY, end_id=1)
     stored, start = spark.read.orc(path), 0
