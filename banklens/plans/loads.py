@@ -3,8 +3,9 @@
 The target is a folder of batch folders plus a commit log. A run:
 
 1. reads the last committed arrival mark from the log;
-2. takes the source rows with ``mark < ingested_at <= new mark`` and checks the
-   batch against the declared schema;
+2. takes the source rows with ``mark < ingested_at <= new mark``, and those at the
+   committed mark itself that were not there in the last run, and checks the batch
+   against the declared schema;
 3. for a keyed table, drops keys already loaded (and repeats within the batch);
    an unkeyed table appends every row, genuine repeats included;
 4. writes the batch to a fresh folder, then writes the commit record naming the
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 
 from banklens.functions.dates import ntz_literal
 from banklens.sources.schemas import check_schema
-from banklens.sources.storage import list_names, read_text, write_text
+from banklens.sources.storage import list_names, read_record, write_text
 
 COMMITS = "_commits"
 MARK_COLUMN = "ingested_at"
@@ -39,9 +40,9 @@ def _commits(spark: SparkSession, target: str) -> list[dict]:
     records = []
     for name in sorted(list_names(spark, folder)):
         if name.endswith(".json"):
-            text = read_text(spark, f"{folder}/{name}")
-            if text:
-                records.append(json.loads(text))
+            record = read_record(spark, f"{folder}/{name}")
+            if record is not None:
+                records.append(record)
     return records
 
 
@@ -76,13 +77,15 @@ def load_increment(
     previous = committed_mark(spark, target)
     if until is None:
         until = source.select(F.max(MARK_COLUMN)).first()[0]
-    if until is None or (previous is not None and until <= previous):
+    if until is None or (previous is not None and until < previous):
         return {"mark": str(previous), "path": None, "rows": 0}
     mark = F.col(MARK_COLUMN)
     batch = source.filter(mark <= ntz_literal(until))
-    if previous is not None:
-        batch = batch.filter(mark > ntz_literal(previous))
     batch = batch.select(*[f.name for f in schema.fields])
+    if previous is not None:
+        at_mark = mark == ntz_literal(previous)
+        late = batch.filter(at_mark).exceptAll(read_target(spark, target, schema).filter(at_mark))
+        batch = batch.filter(mark > ntz_literal(previous)).unionByName(late)
     if key is not None:
         loaded = read_target(spark, target, schema).select(key)
         batch = batch.dropDuplicates([key]).join(loaded, key, "left_anti")
@@ -90,6 +93,8 @@ def load_increment(
     path = f"{target.rstrip('/')}/batches/b-{seq:06d}-{uuid.uuid4().hex}"
     batch.write.mode("errorifexists").parquet(path)
     rows = spark.read.parquet(path).count()
+    if rows == 0 and until == previous:
+        return {"mark": str(previous), "path": None, "rows": 0}
     record = {"mark": until.isoformat(), "path": path, "rows": rows}
     write_text(spark, f"{target.rstrip('/')}/{COMMITS}/{seq:06d}.json", json.dumps(record))
     return record

@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from banklens.sources.storage import list_names, read_text, write_text
+from banklens.sources.storage import list_names, read_record, write_text
 
 MANIFESTS = "_manifests"
 
@@ -32,20 +32,11 @@ def write_version(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def _complete(text: str | None) -> dict | None:
-    """The manifest in ``text``, or None when its writer stopped halfway."""
-    try:
-        found = json.loads(text or "")
-    except ValueError:
-        return None
-    return found if isinstance(found, dict) else None
-
-
 def read_manifest(spark: SparkSession, root: str) -> dict:
     """The newest complete manifest under ``root``; empty before the first."""
     folder = f"{root.rstrip('/')}/{MANIFESTS}"
     for name in sorted(list_names(spark, folder), reverse=True):
-        if name.endswith(".json") and (found := _complete(read_text(spark, f"{folder}/{name}"))) is not None:
+        if name.endswith(".json") and (found := read_record(spark, f"{folder}/{name}")) is not None:
             return found
     return {}
 

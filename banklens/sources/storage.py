@@ -4,6 +4,7 @@ works on local disk, HDFS or an object store."""
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,3 +98,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def read_record(spark: SparkSession, path: str) -> dict | None:
+    """The JSON object in a small file, or None when its writer stopped halfway."""
+    try:
+        found = json.loads(read_text(spark, path) or "")
+    except ValueError:
+        return None
+    return found if isinstance(found, dict) else None

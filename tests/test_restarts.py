@@ -37,6 +37,18 @@ def test_unkeyed_load_keeps_genuine_repeats(spark, small_dir, workdir):
     assert same_rows(result, source)
 
 
+def test_rows_that_share_the_committed_mark_load_once(spark, small_dir, workdir):
+    source = Tables(spark, small_dir).notifications
+    mark = loads.arrival_marks(source, 1)[0]
+    last = source.withColumn("ingested_at", F.lit(mark).cast("timestamp_ntz")).limit(6)
+    first, target = last.limit(3).unionByName(last.limit(1)), f"{workdir}/nt"
+    loads.load_increment(spark, first, target, NOTIFICATIONS, None)
+    more = first.unionByName(last.limit(1)).unionByName(source.limit(0))
+    loads.load_increment(spark, more, target, NOTIFICATIONS, None)
+    loads.load_increment(spark, more, target, NOTIFICATIONS, None)
+    assert same_rows(loads.read_target(spark, target, NOTIFICATIONS), more)
+
+
 def _split_files(spark, source, folder, parts):
     """Write ``source`` as ``parts`` files in arrival order (range-partitioned on ingested_at)."""
     source.repartitionByRange(parts, "ingested_at").write.parquet(folder)
