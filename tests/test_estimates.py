@@ -158,6 +158,9 @@ def test_uplift_conversions_match_brute_force(spark, small_dir):
         "SELECT n.reason, COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM transactions t WHERE t.user_id = n.user_id "
         "AND t.transactions_state = 'COMPLETED' AND t.created_date > n.created_date "
         "AND t.created_date <= n.created_date + INTERVAL 24 HOUR)) "
-        "FROM notifications n WHERE n.reason IS NOT NULL AND n.user_id IN (SELECT user_id FROM users) GROUP BY 1"
+        "FROM notifications n WHERE n.reason IS NOT NULL AND n.user_id IN (SELECT user_id FROM users) "
+        # Only notifications whose 24 hours have passed by the end of the data have an outcome.
+        "AND n.created_date + INTERVAL 24 HOUR <= (SELECT MAX(created_date) FROM transactions "
+        "WHERE transactions_state = 'COMPLETED' AND user_id IN (SELECT user_id FROM users)) GROUP BY 1"
     ).fetchall()
     assert got == {reason: n for reason, n in rows}
