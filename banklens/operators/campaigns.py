@@ -39,9 +39,8 @@ def churn_label_accuracy(label_history: DataFrame, transactions: DataFrame, last
     labels = label_history.where((F.col("cutoff") <= F.lit(last_cutoff)) & F.col("churned_date").isNotNull())
     labels = labels.select("cutoff", "user_id", "churned", F.date_add("cutoff", 15).alias("as_of"))
     days = completed(transactions).select("user_id", F.to_date("created_date").alias("day")).distinct()
-    windows = labels.select("cutoff", "as_of").distinct()
-    returned = days.join(F.broadcast(windows), F.col("day").between(F.col("as_of"), F.date_add("as_of", 29)))
-    returned = returned.select("cutoff", "user_id", F.lit(True).alias("active")).distinct()
+    later = F.col("day").between(F.col("as_of"), F.date_add("as_of", 29))
+    returned = labels.join(days, "user_id").where(later).select("cutoff", "user_id", F.lit(True).alias("active")).distinct()
     judged = labels.join(returned, ["cutoff", "user_id"], "left").withColumn("active", F.coalesce("active", F.lit(False)))
     churned, active = F.col("churned") == 1, F.col("active")
     counts = judged.groupBy("cutoff").agg(
