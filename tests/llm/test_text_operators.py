@@ -2,9 +2,11 @@
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -180,14 +182,35 @@ def test_leaks_and_edit_distance(spark):
     assert decontamination.find_leaks(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
-def test_schedule_stays_within_one_block():
-    turns = mixing.turns_per_period({"a": 5, "b": 3, "c": 1.23, "d": 0.77, "e": 1e-9}, 1000)
-    done = dict.fromkeys(turns, 0)
-    for source, block, turn in mixing.fair_schedule(turns):
+@pytest.mark.parametrize(
+    "weights",
+    [{"a": 5, "b": 3, "c": 1.23, "d": 0.77, "e": 1e-9}, *({"hot": 0.5} | {str(i): 0.5 / (n - 1) for i in range(1, n)} for n in (20, 50))],
+)
+def test_schedule_stays_within_one_block(weights):
+    """Over a long run, measured against the weights as given."""
+    total, done = sum(map(Fraction, weights.values())), dict.fromkeys(weights, 0)
+    schedule = mixing.fair_schedule(weights, dict.fromkeys(weights, 10**9))
+    for turn, (source, block) in enumerate(itertools.islice(schedule, 20_000), 1):
+        assert block == done[source]
+        done[source] += 1
+        if turn % 7 == 0 or turn < 1000:
+            assert all(abs(done[s] - turn * Fraction(w) / total) < 1 for s, w in weights.items())
+
+
+def test_sources_that_run_out_leave_their_turns_to_the_others():
+    weights, blocks = {"a": 3, "b": 2, "c": 1}, {"a": 30, "b": 200, "c": 300}
+    done, due = dict.fromkeys(weights, 0), dict.fromkeys(weights, Fraction(0))
+    for source, block in mixing.fair_schedule(weights, blocks):
         assert block == done[source]
         done[source] += 1
-        assert all(abs(done[s] - (turn + 1) * n / 1000) < 1 for s, n in turns.items())
-    assert done == turns and sum(turns.values()) == 1000
+        left = Fraction(1)
+        while left and (active := [s for s in weights if due[s] < blocks[s]]):
+            share = sum(weights[s] for s in active)
+            step = min([left, *((blocks[s] - due[s]) * share / weights[s] for s in active)])
+            due |= {s: due[s] + step * weights[s] / share for s in active}
+            left -= step
+        assert all(abs(done[s] - due[s]) < 1 for s in weights)
+    assert done == blocks
 
 
 def test_mixed_order_follows_weights(spark):
