@@ -61,12 +61,18 @@ def _measure(dictionaries: list[bytes]) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
+def undecided(text: Column) -> Column:
+    """The score of every text when there is no model."""
+    return F.lit(0.5)
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) how likely a text is good.
 
     Returns a function from a text column to its score, 0 to 1. A NULL text counts as
-    empty and is scored like any other. Held-out rows are never learnt from. Without
-    labels of both classes every score is 0.5.
+    empty and is scored like any other. Held-out rows are never learnt from. When the
+    labels are too few to build and calibrate a model with both classes, it is
+    :func:`undecided`.
     """
     sample = labelled_sample(docs, labels, "quality", SAMPLE_DOCUMENTS)
     pieces = sample.where("draw < 50").select("label", F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))).alias("piece"))
@@ -75,9 +81,11 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Colu
         for label in (0, 1)
     ]
     if not all(dictionaries):
-        return lambda text: F.lit(0.5)
+        return undecided
     measure = _measure(dictionaries)
     rows = sample.where("draw >= 50").select("label", "weight", "text").mapInArrow(measure, "label int, weight double, features array<double>").collect()
+    if len({r["label"] for r in rows}) < 2:
+        return undecided
     model = Logistic(
         np.array([r["features"] for r in rows]).reshape(len(rows), 6), np.array([r["label"] for r in rows], float), np.array([r["weight"] for r in rows])
     )

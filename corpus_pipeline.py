@@ -13,8 +13,10 @@ from banklens.sources.storage import scratch_path
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops the documents that the quality classifier rejects."""
+    """Drops the documents that the quality classifier rejects; all stay when the labels teach it nothing."""
     score = quality.quality_model(docs, read_table(spark, tables_dir, "labels"))
+    if score is quality.undecided:
+        return docs
     return docs.where(score(F.col("text")) >= quality.ACCEPTED)
 
 

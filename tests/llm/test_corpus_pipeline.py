@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 
 
@@ -10,3 +12,11 @@ def test_stages_keep_columns_and_reach_tokens(spark, small_dir, workdir):
         counts.append(docs.count())
         assert docs.columns == (columns if i < 4 else ["doc_id", "start", "n_tokens", "ids_crc32"])
     assert counts[0] > counts[1] > counts[2] >= counts[3] == counts[4] == counts[5] > 0
+
+
+@pytest.mark.parametrize("labels", ["quality is null", "quality = 0", "quality = 1", "quality = 0 or doc_id = {good}"])
+def test_no_document_is_lost_without_a_quality_model(spark, small_dir, workdir, labels):
+    docs, known = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
+    good = known.where("quality = 1").agg({"doc_id": "min"}).first()[0]
+    known.where(labels.format(good=good)).write.parquet(f"{workdir}/labels.parquet")
+    assert corpus_pipeline.keep_good_text(spark, docs, workdir).count() == docs.count()
