@@ -33,7 +33,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sorts all documents so that sources follow their weights from the first file to the last."""
+    """Sorts all documents so that sources follow their weights for as long as they have text.
+
+    Each source that runs out leaves its turns to the others, so the files end with the
+    largest source alone.
+    """
     size = F.length("text")
     mixed = mixing.mix(docs, mixing.tempered_weights(docs, size), size)
     return mixed.orderBy("turn", "place").select("row.*")
