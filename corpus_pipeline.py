@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banklens.llm import decontamination, mixing, near_duplicates, quality, tokens
-from banklens.llm.common import read_table
+from banklens.llm.common import WHITE_SPACE, read_table, text_or_empty
 from banklens.sources.storage import scratch_path
 
 
@@ -21,15 +21,29 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares 80 % of its five-word shingles."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group that shares 80 % of its five-word shingles.
+
+    That is the one with the lowest id; rows without an id come last. Of rows with equal id
+    and text one stays. Texts are compared whatever their ids, and rows are told apart by
+    their place in the files of ``docs``. Texts without words are no copies of each other.
+    """
+    text = text_or_empty()
+    no_words = F.translate(text, WHITE_SPACE, "") == ""
+    key = F.when(no_words, F.xxhash64("doc_id", text)).otherwise(F.xxhash64(text))
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+    groups = near_duplicates.near_duplicates(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "place")).alias("first")
+    by_text = docs.select("doc_id", key.alias("key"), place).groupBy("key").agg(first)
+    kept = by_text.join(groups, "key").groupBy("component_id").agg(F.min("first").alias("first")).select("first.place")
+    return docs.select("*", place).join(kept, "place", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops the documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drops the documents that hold a benchmark item, whatever their ids."""
+    key = F.xxhash64("doc_id", text_or_empty())
+    leaks = decontamination.find_leaks(docs.select(key.alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias("key")).distinct()
+    return docs.join(leaks, key == leaks["key"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
