@@ -2,7 +2,8 @@
 
 An item may occur with a number of edits that grows with its length. Cut into one piece
 more than that number, at least one piece of it must occur unchanged. So exact hits of
-pieces are the candidates, and the edit distance of the whole item decides.
+pieces are the candidates, and the edit distance of the whole item decides. A short item
+must occur unchanged, between word boundaries.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from banklens.llm.common import read_table, text_or_empty
 
-#: Shorter items occur by chance and say nothing about contamination.
+#: With edits, or inside longer words, shorter items would occur by chance.
 MIN_CHARS = 40
 #: Characters of test items searched for in one pass; bounds what each worker holds.
 BLOCK_CHARS = 1_000_000
@@ -31,8 +32,8 @@ def normalized(text: str) -> str:
 
 
 def edit_budget(item: str) -> int:
-    """Edits allowed in an item: one for every 20 characters."""
-    return len(item) // 20
+    """Edits allowed in an item: one for every 20 characters, none in one under :data:`MIN_CHARS`."""
+    return len(item) // 20 if len(item) >= MIN_CHARS else 0
 
 
 def pieces(item: str) -> list[tuple[int, str]]:
@@ -42,6 +43,12 @@ def pieces(item: str) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
+def stands_alone(item: str, text: str, start: int) -> bool:
+    """Whether ``item``, which occurs in ``text`` at ``start``, neither begins nor ends inside a word."""
+    begin, end = text[max(0, start - 1) : start] + item[0], item[-1] + text[start + len(item) : start + len(item) + 1]
+    return not any(len(edge) == 2 and edge.isalnum() for edge in (begin, end))
+
+
 def best_distance(item: str, text: str) -> int:
     """Least number of edits between ``item`` and any part of ``text``.
 
@@ -86,6 +93,10 @@ def _search(items: list[tuple[int, str]]) -> Callable[[Iterator[pa.RecordBatch]]
                         starts.setdefault(number, set()).add(end - offset)
                 for number, candidates in starts.items():
                     item_id, item = items[number]
+                    if len(item) < MIN_CHARS:
+                        if any(stands_alone(item, text, start) for start in candidates):
+                            hits.append((doc_id, item_id, 0))
+                        continue
                     budget, best, searched = edit_budget(item), len(item), -1
                     for start in sorted(candidates):
                         if best and start > searched:  # a search reaches ``budget`` further, so close starts share one
@@ -105,7 +116,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
         item = normalized(row["text"])
-        if len(item) >= MIN_CHARS:
+        if item:
             block.append((row["item_id"], item))
             size += len(item)
         if size >= BLOCK_CHARS:
@@ -119,8 +130,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every pair of a document and a test item found in it: ``doc_id``, ``item_id``, ``distance``.
 
     ``distance`` is the least number of edits between the item and a part of the
-    document; case and the kind of white space do not count. Items that are NULL or
-    shorter than :data:`MIN_CHARS` are not searched for. All documents are searched
+    document; case and the kind of white space do not count. Items shorter than
+    :data:`MIN_CHARS` are found only unchanged and as whole words; those that are NULL or
+    blank are not searched for. All documents are searched
     whole, once for each block of :data:`BLOCK_CHARS` characters of test items, and nothing
     is shuffled. A repeated row or item gives repeated pairs.
     """

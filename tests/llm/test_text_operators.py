@@ -182,6 +182,12 @@ def test_leaks_and_edit_distance(spark):
     assert decontamination.find_leaks(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_leak_as_whole_words(spark):
+    texts = ["Q: What is  2+2?", "what is 2+2?", "somewhat is 2+2?", "what is 2+3?", "the cat", "cats", "concat", "(cat)", "concat cat"]
+    benchmark = spark.createDataFrame([(1, "What is 2+2?"), (2, "cat"), (3, " "), (4, None)], "item_id long, text string")
+    assert by_id(decontamination.find_leaks(frame(spark, texts), benchmark)) == [(0, 1, 0), (1, 1, 0), (4, 2, 0), (7, 2, 0), (8, 2, 0)]
+
+
 @pytest.mark.parametrize(
     "weights",
     [{"a": 5, "b": 3, "c": 1.23, "d": 0.77, "e": 1e-9}, *({"hot": 0.5} | {str(i): 0.5 / (n - 1) for i in range(1, n)} for n in (20, 50))],
@@ -274,7 +280,8 @@ def test_odd_and_empty_tables(spark, workdir, empty):
     assert fingerprints.merkle_trees(docs).count() == rows
     assert toxicity.score_toxicity(docs, labels).count() == rows
     assert mixing.mix(docs, {"": 1.0} if rows else {}, docs.n_lines).count() == rows
-    assert decontamination.find_leaks(docs, docs.selectExpr("doc_id item_id", "text").where("item_id < 4")).count() == 0
+    # The items are rows of the table itself: one text that occurs twice, each time in two rows, and one that occurs once.
+    assert decontamination.find_leaks(docs, docs.selectExpr("doc_id item_id", "text").where("item_id < 4")).count() == (5 if rows else 0)
     tokens.write_tokens(docs, f"{workdir}/t", VOCABULARY, end_id=1)
     assert rows == 0 or tokens.document_offsets(spark.read.orc(f"{workdir}/t")).count() == rows
 
