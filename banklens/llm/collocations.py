@@ -29,7 +29,9 @@ LEAST_COUNT = 30
 #: A phrase goes when a longer one covers this share (in percent) of its occurrences.
 COVERED_PERCENT = 80
 #: Phrases that a task holds before it writes some out, and those of one container before it is split.
-ROOM, BURST = 4_000_000, 500_000
+ROOM, BURST = 1_000_000, 100_000
+#: Different words that a task numbers before it starts anew.
+MOST_WORDS = 400_000
 #: Containers are split at most so many times, by six bits of a word's number each time.
 LEVELS = 4
 CHUNK_BYTES = 1 << 20
@@ -158,7 +160,7 @@ def _count(phrases_of: Callable[[str, np.ndarray, dict], list[pa.Table]], room:
             for phrases in phrases_of(lang, found, ids):
                 trie.add(phrases, (lang,))
             yield from runs(room)
-            if len(ids) > room:
+            if len(ids) > min(room, MOST_WORDS):
                 yield from runs(0)
                 ids.clear()
         yield from runs(0)
