@@ -3,7 +3,7 @@ transaction frequency and foreign merchant countries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from banklens.functions.bands import fatigue_points, plan_tier, receptiveness_points
@@ -52,6 +52,28 @@ def response_metrics_from_linked(linked: DataFrame, threshold: DataFrame) -> Dat
     )
 
 
+RESPONSE_HOURS = 24
+
+
+def first_responses(moments: DataFrame, within_hours: int = RESPONSE_HOURS) -> DataFrame:
+    """For each notification the customer's first transaction after it, if within ``within_hours``.
+
+    ``moments`` holds notifications (with a ``reason``) and transactions (without), each at
+    an instant ``at`` and under the ``day`` of the notifications it belongs to. Read backwards
+    in time, the latest transaction passed is the first one after a notification;
+    notifications come first among equal instants, as a response must be later.
+    """
+    backwards = Window.partitionBy("user_id", "day").orderBy(F.desc("at"), F.desc_nulls_last("reason"))
+    paid_at = F.when(F.col("reason").isNull(), F.col("at"))
+    after = F.last(paid_at, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_time = F.col("after") <= F.col("at") + F.make_dt_interval(hours=F.lit(within_hours))
+    return (
+        moments.withColumn("after", after)
+        .filter(F.col("reason").isNotNull())
+        .select("user_id", "day", "reason", F.col("at").alias("notified_at"), F.when(in_time, F.col("after")).alias("responded_at"))
+    )
+
+
 def engagement_kpis(
     metrics: DataFrame, profile: DataFrame, foreign_countries: DataFrame
 ) -> DataFrame:

@@ -93,8 +93,13 @@ def spend_by_merchant_country(
         .join(country_lookup(country_code), F.col("ea_merchant_country") == F.col("_alpha_3"), "inner")
         .groupBy("user_id", "ea_merchant_country", "merchant_alpha_2", *[c.alias(n) for n, c in keys.items()])
         .agg(F.sum("amount_usd").alias("amount_usd"), F.count(F.lit(1)).alias("rows"))
-        .join(users.select("user_id", F.col("country").alias("home_country")), "user_id", "left")
     )
+    return tag_summed_spend(summed, users, tuple(keys))
+
+
+def tag_summed_spend(summed: DataFrame, users: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Spend summed per customer and merchant country, tagged against the customers' home countries."""
+    summed = summed.join(users.select("user_id", F.col("country").alias("home_country")), "user_id", "left")
     is_international = F.when(F.col("merchant_alpha_2") == F.col("home_country"), 0).otherwise(1)
     zero = F.lit(0).cast("decimal(28,2)")
     return summed.withColumn("is_international", is_international.cast("int")).select(

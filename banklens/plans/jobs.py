@@ -398,6 +398,14 @@ def stream_user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFr
     return sink.read(spark)
 
 
+def stream_notification_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether and when each delivered notification was followed by a transaction within 24 hours."""
+    sink = pipelines.notification_responses(
+        _stream(spark, tables_dir, "notifications"), _stream(spark, tables_dir, "transactions"), scratch_path(spark, "stream-responses")
+    )
+    return sink.read(spark).drop("day")
+
+
 def churn_model_holdout_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.churn_model_holdout_auc(_churn_training_rows(spark, tables_dir))
 

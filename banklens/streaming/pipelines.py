@@ -27,12 +27,16 @@ from pyspark.sql import types as T
 
 from banklens.functions.dates import hour_start
 from banklens.functions.numeric import ratio
-from banklens.operators.spend import completed, cross_border_transactions
+from banklens.operators.engagement import first_responses
+from banklens.operators.spend import completed, country_lookup, spend_shares, tag_summed_spend
 from banklens.plans import publish
+from banklens.plans.buckets import BucketedTable, hash_bucket
+from banklens.plans.buckets import upsert as upsert_rows
 from banklens.sources.schemas import NOTIFICATIONS, TRANSACTIONS
 from banklens.sources.storage import is_file
 
-TABLE = "table"
+#: The sinks' result, and the rows it is derived from where that is another table.
+TABLE, DERIVED_FROM = "table", "rows"
 
 
 def stream_table(
@@ -52,40 +56,48 @@ def stream_table(
 class UpsertSink:
     """Merge each micro-batch of updated keyed rows into a published table.
 
-    ``keys`` are compared NULL-safely, so a NULL key value is its own key. The
-    batch id is stored in the manifest with the table; a batch id at or below the
-    stored one was already applied and is skipped.
+    ``keys`` are compared NULL-safely, so a NULL key value is its own key. The table is
+    cut into buckets (by a hash of the keys, or by ``bucket``), and a micro-batch rewrites
+    only those it touches. The batch id is stored in the manifest with the table; a batch id
+    at or below the stored one was already applied and is skipped.
+
+    With ``derive``, the keyed rows are kept aside and the table holds what ``derive`` makes
+    of them, bucket by bucket; so it may combine only rows that ``bucket`` puts together, and
+    its rows must have the columns that ``bucket`` needs.
     """
 
     root: str
     keys: Sequence[str]
     schema: T.StructType
     finish: Callable[[DataFrame], DataFrame] | None = None
+    bucket: Column | None = None
+    derive: Callable[[DataFrame], DataFrame] | None = None
+
+    def _table(self, name: str, schema: T.StructType) -> BucketedTable:
+        return BucketedTable(self.root, name, schema, hash_bucket(self.keys) if self.bucket is None else self.bucket)
+
+    def _finished(self, batch: DataFrame) -> DataFrame:
+        return self.finish(batch) if self.finish else batch
+
+    def _result(self, spark: SparkSession) -> BucketedTable:
+        rows = self._finished(spark.createDataFrame([], self.schema))
+        return self._table(TABLE, (self.derive(rows) if self.derive else rows).schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         manifest = publish.read_manifest(spark, self.root)
         if manifest.get("batch_id", -1) >= batch_id:
             return
-        updates = self.finish(batch) if self.finish else batch
-        if TABLE in manifest.get("tables", {}):
-            current = publish.read_published(spark, self.root, TABLE)
-            renamed = updates.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys])
-            cond = None
-            for k in self.keys:
-                c = F.col(k).eqNullSafe(F.col(f"_u_{k}"))
-                cond = c if cond is None else cond & c
-            merged = current.join(renamed, cond, "left_anti").unionByName(updates)
-        else:
-            merged = updates
-        publish.publish(spark, self.root, {TABLE: merged}, extra={"batch_id": batch_id})
+        updates, result = self._finished(batch), self._result(spark)
+        rows = self._table(DERIVED_FROM, updates.schema) if self.derive else result
+        manifest, touched = rows.merge(manifest, updates, upsert_rows(self.keys))
+        if self.derive and touched:
+            manifest = result.replace(manifest, touched, self.derive(rows.read(spark, manifest, touched)))
+        publish.commit_manifest(spark, self.root, {**manifest, "batch_id": batch_id})
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The merged table; without any batch so far, an empty one with its columns."""
-        if TABLE not in publish.read_manifest(spark, self.root).get("tables", {}):
-            nothing = spark.createDataFrame([], self.schema)
-            return self.finish(nothing) if self.finish else nothing
-        return publish.read_published(spark, self.root, TABLE)
+        return self._result(spark).read(spark)
 
 
 def run(query_builder) -> None:
@@ -94,10 +106,12 @@ def run(query_builder) -> None:
     query.awaitTermination()
 
 
-def upsert(updates: DataFrame, root: str, keys: Sequence[str], finish: Callable[[DataFrame], DataFrame] | None = None) -> UpsertSink:
+def upsert(
+    updates: DataFrame, root: str, keys: Sequence[str], finish: Callable[[DataFrame], DataFrame] | None = None, mode: str = "update", **options
+) -> UpsertSink:
     """Run a stream of updated keyed rows into an :class:`UpsertSink` under ``root``."""
-    sink = UpsertSink(_path(root, "sink"), keys, updates.schema, finish)
-    run(updates.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", _path(root, "checkpoint")))
+    sink = UpsertSink(_path(root, "sink"), keys, updates.schema, finish, **options)
+    run(updates.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", _path(root, "checkpoint")))
     return sink
 
 
@@ -120,26 +134,19 @@ def read_parquet_sink(spark: SparkSession, root: str, schema: T.StructType) -> D
     return spark.read.schema(schema).parquet(_path(root, "data"))
 
 
-def _spend_ratios(df: DataFrame) -> DataFrame:
-    return df.select(
-        "user_id",
-        "international_amount",
-        "national_amount",
-        "global_amount",
-        ratio(F.col("international_amount"), F.col("global_amount")).alias("ratio_international"),
-        ratio(F.col("national_amount"), F.col("global_amount")).alias("ratio_national"),
-    )
-
-
 def spend_split(stream: DataFrame, users: DataFrame, country_code: DataFrame, root: str) -> UpsertSink:
-    """Per-user domestic and international spend, updated as transactions arrive."""
-    tagged = cross_border_transactions(stream, users, country_code)
-    sums = tagged.groupBy("user_id").agg(
-        F.sum("international_amount").alias("international_amount"),
-        F.sum("national_amount").alias("national_amount"),
-        F.sum("amount_usd").alias("global_amount"),
+    """Per-user domestic and international spend, updated as transactions arrive.
+
+    The stream sums each customer's spend per merchant country, which is at most one row per
+    country. Home countries are joined to these sums in the sink, so no raw row meets the
+    users, and a customer with very many transactions is no hot key.
+    """
+    known = completed(stream).join(country_lookup(country_code), F.col("ea_merchant_country") == F.col("_alpha_3"))
+    sums = known.groupBy("user_id", "ea_merchant_country", "merchant_alpha_2").agg(F.sum("amount_usd").alias("amount_usd"), F.count("*").alias("rows"))
+    return upsert(
+        sums, root, ["user_id", "ea_merchant_country"], bucket=hash_bucket(["user_id"]),
+        derive=lambda rows: spend_shares(tag_summed_spend(rows, users)),
     )
-    return upsert(sums, root, ["user_id"], _spend_ratios)
 
 
 def late_after(hours: int) -> Column:
@@ -202,4 +209,26 @@ def user_activity_summary(stream: DataFrame, root: str) -> UpsertSink:
     return upsert(summary, root, ["user_id"], _activity_mean)
 
 
+def notification_responses(notifications: DataFrame, transactions: DataFrame, root: str, late_hours: int = 72, bucket_days: int = 7) -> UpsertSink:
+    """When each delivered notification was first followed by a completed transaction, if within a day.
+
+    Both streams feed one table of customers' moments, and the responses of the days that a
+    micro-batch touches are worked out anew from it. So the result depends neither on
+    which stream runs ahead nor on repeated rows, and needs no watermark: whether a row is
+    too late (``late_hours`` from creation to arrival) is told by the row alone.
+
+    A transaction can answer notifications of its own day and of the day before, so it is
+    kept for both. No step needs more of a customer together than one day.
+    """
+    counted = ~late_after(late_hours)
+    day = F.to_date("created_date")
+    sent = notifications.filter(counted & (F.col("status") == "SENT") & F.col("reason").isNotNull()).select("user_id", day.alias("day"), "reason", F.col("created_date").alias("at"))
+    days = F.explode(F.array(day, F.date_sub(day, 1))).alias("day")
+    paid = completed(transactions).filter(counted).select("user_id", days, F.lit(None).cast("string").alias("reason"), F.col("created_date").alias("at"))
+    return upsert(
+        sent.unionByName(paid), root, ["user_id", "day", "reason", "at"], lambda moments: moments.distinct(), mode="append",
+        bucket=F.floor(F.datediff("day", F.lit("1970-01-01").cast("date")) / bucket_days), derive=first_responses,
+    )
+
+
 SCHEMAS = {"transactions": TRANSACTIONS, "notifications": NOTIFICATIONS}
