@@ -166,3 +166,18 @@ SELECT m.user_id,
   f.nb_international_country
 FROM m LEFT JOIN p ON p.user_id = m.user_id LEFT JOIN f ON f.user_id = m.user_id
 """
+
+#: Notifications and transactions that arrive over 72 hours late are left out.
+NOTIFICATION_RESPONSES_SQL = """
+WITH sent AS (
+  SELECT DISTINCT user_id, reason, created_date AS notified_at FROM notifications
+  WHERE status = 'SENT' AND reason IS NOT NULL AND ingested_at <= created_date + INTERVAL 72 HOUR
+), paid AS (
+  SELECT DISTINCT user_id, created_date AS paid_at FROM transactions
+  WHERE transactions_state = 'COMPLETED' AND ingested_at <= created_date + INTERVAL 72 HOUR
+)
+SELECT s.user_id, s.reason, s.notified_at, MIN(p.paid_at) AS responded_at
+FROM sent s LEFT JOIN paid p
+  ON p.user_id = s.user_id AND p.paid_at > s.notified_at AND p.paid_at <= s.notified_at + INTERVAL 24 HOUR
+GROUP BY s.user_id, s.reason, s.notified_at
+"""

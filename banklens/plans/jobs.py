@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from banklens.operators import campaigns, history, models, quality, reports, sketches, survival
+from banklens.operators import campaigns, history, inactivity, models, quality, reports, sketches, survival
 from banklens.plans import loads, products, publish, refresh
 from banklens.plans.products import Lifecycle
 from banklens.sources.schemas import NOTIFICATIONS, TRANSACTIONS, Tables, table_path
@@ -447,3 +447,24 @@ def engagement_score_backtest(spark: SparkSession, tables_dir: str) -> DataFrame
 def spend_around_tier_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return campaigns.spend_around_tier_change(history.user_settings_history(t.users, t.user_changes), t.users, t.transactions)
+
+
+def _silence_warnings(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Warnings for the snapshot date and a backtest date, published beside the backtest's errors."""
+    t = Tables(spark, tables_dir)
+    days = materialize(inactivity.active_days(t.transactions), "active-days")
+    root = scratch_path(spark, "inactivity")
+    publish.publish(spark, root, {"warnings": inactivity.silence_warnings(days, t.users, [SNAPSHOT_DATE, BACKTEST_START])})
+    warnings = publish.read_published(spark, root, "warnings")
+    publish.publish(spark, root, {"errors": inactivity.warning_errors(warnings, days, [BACKTEST_START])})
+    return warnings, publish.read_published(spark, root, "errors")
+
+
+def inactivity_early_warning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each active customer's chance of completing no transaction in the next 30 days."""
+    return _silence_warnings(spark, tables_dir)[0]
+
+
+def inactivity_warning_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the warnings of the backtest date came true, beside one chance for everyone."""
+    return _silence_warnings(spark, tables_dir)[1]

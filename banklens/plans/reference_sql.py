@@ -27,6 +27,7 @@ def all_sql() -> dict[str, str]:
         "timeline_transitions": timeline.TIMELINE_TRANSITIONS_SQL,
         "churn_threshold": threshold,
         "churn_labels": labels,
+        "stream_notification_responses": engagement.NOTIFICATION_RESPONSES_SQL,
         "notification_response_metrics": engagement.NOTIFICATION_RESPONSE_METRICS_SQL,
         "engagement_kpis": kpis,
         "engagement_score": score,
