@@ -57,6 +57,10 @@ class BucketedTable:
         paths = [path for bucket, path in sorted(folders.items()) if only is None or bucket in only]
         return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
 
+    def buckets_of(self, rows: DataFrame) -> list[str]:
+        """The buckets that ``rows`` fall into."""
+        return [r[0] for r in rows.select(self.bucket.cast("string")).distinct().collect()]
+
     def replace(self, manifest: dict, touched: Sequence[str], rows: DataFrame) -> dict:
         """Write ``rows`` as the new content of the ``touched`` buckets; returns the manifest to commit."""
         spark = rows.sparkSession
@@ -65,7 +69,7 @@ class BucketedTable:
         by_bucket.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
         written = {n.removeprefix(f"{BUCKET}="): f"{path}/{n}" for n in list_names(spark, path) if n.startswith(f"{BUCKET}=")}
         kept = {bucket: folder for bucket, folder in self.folders(manifest).items() if bucket not in touched}
-        return {**manifest, "tables": {**manifest.get("tables", {}), self.name: {"buckets": kept | written}}}
+        return {**manifest, "tables": {**manifest.get("tables", {}), self.name: {"buckets": kept | written, "schema": self.schema.jsonValue()}}}
 
     def merge(
         self, manifest: dict, arrived: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -76,7 +80,7 @@ class BucketedTable:
         through the driver.
         """
         arrived = materialize(arrived.select(*self.schema.names), "arrived")
-        touched = [r[0] for r in arrived.select(self.bucket.cast("string")).distinct().collect()]
+        touched = self.buckets_of(arrived)
         if not touched:
             return manifest, []
         current = self.read(arrived.sparkSession, manifest, touched)

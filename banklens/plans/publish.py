@@ -14,6 +14,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from banklens.sources.storage import list_names, read_record, write_text
 
@@ -50,11 +51,16 @@ def commit_manifest(spark: SparkSession, root: str, manifest: dict) -> None:
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The current version of table ``name`` under ``root``."""
+    """The current version of table ``name`` under ``root``, whether written whole or in buckets."""
     manifest = read_manifest(spark, root)
     if name not in manifest.get("tables", {}):
         raise KeyError(f"{name} is not published under {root}")
-    return spark.read.parquet(manifest["tables"][name]["path"])
+    entry = manifest["tables"][name]
+    if "buckets" not in entry:
+        return spark.read.parquet(entry["path"])
+    schema = StructType.fromJson(entry["schema"])
+    folders = sorted(entry["buckets"].values())
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def publish(

@@ -13,11 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from banklens.operators import history, quality
+from banklens.operators import history, quality, scoring
 from banklens.plans import loads, publish
+from banklens.plans.buckets import BucketedTable, hash_bucket
 from banklens.plans.products import PRODUCTS, Lifecycle
 from banklens.sources.schemas import NOTIFICATIONS, SCHEMAS, TRANSACTIONS, Tables, table_path
+from banklens.sources.storage import materialize
 
+#: The tables whose rows each belong to one customer.
+CUSTOMER_TABLES = ("users", "devices", "transactions", "notifications")
 PRODUCT_INPUTS = ("users", "devices", "transactions", "notifications", "country_code")
 
 
@@ -80,32 +84,70 @@ def lifecycle_incremental_refresh(
 ) -> DataFrame:
     """Keep the products current as transactions and notifications arrive.
 
-    Each run appends the newly arrived raw rows (exactly once, repeats kept) to the
-    loaded copies under ``root`` and republishes the five products over everything
-    loaded so far, recording the arrival mark in the manifest. Scores depend on
-    population statistics, so every product is recomputed from the loaded rows;
-    each run costs one pass over the loaded data, not a replay of earlier runs.
+    Each run appends the newly arrived raw rows (exactly once, repeats kept) to the loaded
+    copies under ``root`` and recomputes the customers they belong to, with those whose own
+    row or devices changed. The products are cut into buckets of customers; only buckets
+    with such customers are rewritten. Scores compare each customer with all others, so they
+    are computed for everyone, from the published indicators rather than from raw rows.
+    The arrival mark and all products switch in one manifest.
     """
     check_inputs(tables)
-    loaded_tx = f"{root.rstrip('/')}/loaded/transactions"
-    loaded_nt = f"{root.rstrip('/')}/loaded/notifications"
-    published = publish.read_manifest(spark, root).get("arrival_mark")
-    done_upto = dt.datetime.fromisoformat(published) if published else None
-    counts = None
+    targets = {"transactions": TRANSACTIONS, "notifications": NOTIFICATIONS}
+    targets = {name: (f"{root.rstrip('/')}/loaded/{name}", schema) for name, schema in targets.items()}
     for mark in marks:
-        if done_upto is not None and mark <= done_upto:
+        published = publish.read_manifest(spark, root)
+        if published and mark <= dt.datetime.fromisoformat(published["arrival_mark"]):
             continue
-        loads.load_increment(spark, tables.transactions, loaded_tx, TRANSACTIONS, key=None, until=mark)
-        loads.load_increment(spark, tables.notifications, loaded_nt, NOTIFICATIONS, key=None, until=mark)
-        current = tables.replace(
-            transactions=loads.read_target(spark, loaded_tx, TRANSACTIONS),
-            notifications=loads.read_target(spark, loaded_nt, NOTIFICATIONS),
-        )
-        counts = lifecycle_refresh(spark, current, root, {"arrival_mark": mark.isoformat()}, **params)
-    if counts is None:
-        manifest = publish.read_manifest(spark, root)
-        counts = counts_frame(spark, {p: manifest["tables"][p]["rows"] for p in PRODUCTS})
-    return counts
+        for name, (target, schema) in targets.items():
+            loads.load_increment(spark, getattr(tables, name), target, schema, key=None, until=mark)
+        folders = {name: loads.loaded_folders(spark, target) for name, (target, _) in targets.items()}
+        covered = published.get("folders", {})
+        arrived = [loads.read_folders(spark, [f for f in folders[n] if f not in covered.get(n, [])], s).select("user_id") for n, (_, s) in targets.items()]
+        current = tables.replace(**{name: loads.read_folders(spark, folders[name], schema) for name, (_, schema) in targets.items()})
+        manifest = _refresh_customers(spark, current, root, published, arrived[0].unionByName(arrived[1]), params)
+        publish.commit_manifest(spark, root, {**manifest, "arrival_mark": mark.isoformat(), "folders": folders})
+    return counts_frame(spark, {p: publish.read_published(spark, root, p).count() for p in PRODUCTS})
+
+
+def _customer_rows(tables: Tables) -> DataFrame:
+    """A checksum of each customer's own row and devices, to find those that changed between runs."""
+    devices = tables.devices.groupBy("user_id").agg(F.sort_array(F.collect_set("devices_type")).alias("devices"))
+    return tables.users.join(devices, "user_id", "left").select("user_id", F.xxhash64(*tables.users.columns, "devices").alias("checksum"))
+
+
+def _refresh_customers(spark: SparkSession, tables: Tables, root: str, manifest: dict, arrived: DataFrame, params: dict) -> dict:
+    """Recompute the customers in ``arrived`` and those that changed; returns the manifest to commit.
+
+    New parameters or a changed country lookup concern everyone.
+    """
+    rows = materialize(_customer_rows(tables), "customer-rows")
+    lookup = tables.country_code.agg(F.sum(F.xxhash64(*tables.country_code.columns).cast("decimal(38,0)"))).first()[0]
+    basis = f"{lookup} {sorted(params.items())}"
+    everyone = manifest.get("basis") != basis
+    if everyone:
+        touched, part = rows.select("user_id").unionByName(tables.transactions.select("user_id")).unionByName(tables.notifications.select("user_id")), tables
+    else:
+        before = publish.read_published(spark, root, "customer_rows").withColumnRenamed("checksum", "before")
+        changed = rows.join(before, "user_id", "full").filter(~F.col("checksum").eqNullSafe(F.col("before")))
+        touched = changed.select("user_id").unionByName(arrived)
+    touched = materialize(touched.distinct(), "touched-customers")
+    if not everyone:
+        part = tables.replace(**{n: getattr(tables, n).join(touched, "user_id", "left_semi") for n in CUSTOMER_TABLES})
+
+    life = Lifecycle(part, **params)
+    for name in PRODUCTS[:-1]:
+        computed = materialize(life.product(name), name)
+        _use_written(life, name, computed)
+        table = BucketedTable(root, name, computed.schema, hash_bucket(["user_id"]))
+        buckets = list(table.folders(manifest)) if everyone else table.buckets_of(touched)
+        kept = table.read(spark, manifest, buckets).join(touched, "user_id", "left_anti")
+        manifest = table.replace(manifest, buckets, computed if everyone else kept.unionByName(computed))
+    indicators, profile = (
+        BucketedTable(root, name, life.product(name).schema, hash_bucket(["user_id"])).read(spark, manifest) for name in ("engagement_kpis", "user_profile")
+    )
+    whole = {"engagement_score": scoring.engagement_score(indicators, profile), "customer_rows": rows}
+    written = {name: {"path": publish.write_version(df, root, name)} for name, df in whole.items()}
+    return {**manifest, "tables": {**manifest["tables"], **written}, "basis": basis}
 
 
 def product_snapshot_export(
@@ -186,9 +228,6 @@ def publish_to_catalog(spark: SparkSession, source: str, target: str, root: str,
     )
 
 
-ERASE_TABLES = ("users", "devices", "transactions", "notifications")
-
-
 def erase_closed_accounts(spark: SparkSession, tables: Tables, root: str) -> DataFrame:
     """Remove every row of closed accounts from the four customer tables.
 
@@ -198,9 +237,9 @@ def erase_closed_accounts(spark: SparkSession, tables: Tables, root: str) -> Dat
     """
     manifest = publish.read_manifest(spark, root)
     if manifest.get("tables"):
-        sources = {n: publish.read_published(spark, root, n) for n in ERASE_TABLES}
+        sources = {n: publish.read_published(spark, root, n) for n in CUSTOMER_TABLES}
     else:
-        sources = {n: getattr(tables, n) for n in ERASE_TABLES}
+        sources = {n: getattr(tables, n) for n in CUSTOMER_TABLES}
     closed = history.closed_users(tables.user_changes)
     removed = history.erased_row_counts(closed, **sources)
     removed_path = publish.write_version(removed, root, "_removed")

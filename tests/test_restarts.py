@@ -183,7 +183,7 @@ def test_erase_twice_removes_nothing_the_second_time(spark, workdir):
     second = refresh.erase_closed_accounts(spark, tables, root).collect()
     assert sorted(r["user_id"] for r in second) == [2, 9]
     assert all(r[c] == 0 for r in second for c in r.asDict() if c.endswith("_rows"))
-    for name in refresh.ERASE_TABLES:
+    for name in refresh.CUSTOMER_TABLES:
         kept = publish.read_published(spark, root, name)
         assert kept.filter(F.col("user_id").isin(2, 9)).count() == 0
         assert kept.filter(F.col("user_id") == 3).count() == getattr(tables, name).filter(F.col("user_id") == 3).count()
@@ -217,6 +217,32 @@ def test_incremental_refresh_equals_full_refresh(spark, small_dir, workdir):
         )
 
 
+def test_refresh_leaves_untouched_customers_alone(spark, small_dir, workdir):
+    """One made-up payment, a changed home country and a customer without any row left."""
+    import datetime as dt
+
+    from compare import assert_same_rows
+
+    tables = Tables(spark, small_dir)
+    mark = loads.arrival_marks(tables.transactions.unionByName(tables.notifications, allowMissingColumns=True), 1)[0]
+    refresh.lifecycle_incremental_refresh(spark, tables, f"{workdir}/part", [mark])
+    before = publish.read_manifest(spark, f"{workdir}/part")["tables"]
+
+    payer, mover, leaver = [r.user_id for r in tables.users.orderBy("user_id").limit(3).collect()]
+    later = mark + dt.timedelta(hours=1)
+    paid = tables.transactions.limit(1).withColumns({"user_id": F.lit(payer), "transaction_id": F.lit(-1).cast("long"), "ingested_at": F.lit(later).cast("timestamp_ntz")})
+    users = tables.users.where(F.col("user_id") != leaver).withColumn("country", F.when(F.col("user_id") == mover, F.lit("XK")).otherwise(F.col("country")))
+    changed = tables.replace(transactions=tables.transactions.unionByName(paid.select(tables.transactions.columns)), users=users)
+    refresh.lifecycle_incremental_refresh(spark, changed, f"{workdir}/part", [mark, later])
+    refresh.lifecycle_refresh(spark, changed, f"{workdir}/full")
+    for p in PRODUCTS:
+        assert_same_rows(*(publish.read_published(spark, f"{workdir}/{r}", p).toPandas() for r in ("part", "full")))
+    after = publish.read_manifest(spark, f"{workdir}/part")["tables"]
+    for p in PRODUCTS[:-1]:
+        rewritten = set(after[p]["buckets"].items()) - set(before[p]["buckets"].items())
+        assert 1 <= len(rewritten) <= 3 < len(before[p]["buckets"])
+
+
 def _damage_next_manifest(root):
     """Leave behind what a stop while writing a manifest can leave: an empty and a half-written file."""
     folder = f"{root}/{publish.MANIFESTS}"
