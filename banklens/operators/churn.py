@@ -44,8 +44,17 @@ def churn_threshold(events: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINU
 
 def threshold_from_linked(linked: DataFrame) -> DataFrame:
     """:func:`churn_threshold` from already linked instants of the churn events."""
-    linked = linked.select("user_id", "events", F.col("hours_since_last_activity").alias("gap"))
-    histogram = linked.groupBy("user_id", "gap").agg(F.sum("events").alias("_cnt"))
+    return threshold_from_gaps(gap_histogram(linked))
+
+
+def gap_histogram(linked: DataFrame, **keys: Column) -> DataFrame:
+    """How many events of a user follow their predecessor by each gap, counted apart for each value of ``keys``."""
+    gap = F.col("hours_since_last_activity").alias("gap")
+    return linked.groupBy("user_id", gap, *(c.alias(name) for name, c in keys.items())).agg(F.sum("events").alias("_cnt"))
+
+
+def threshold_from_gaps(histogram: DataFrame) -> DataFrame:
+    """:func:`churn_threshold` from :func:`gap_histogram`."""
     per_user = Window.partitionBy("user_id")
     ordered = per_user.orderBy(F.col("gap").asc_nulls_first())
     positioned = histogram.select(

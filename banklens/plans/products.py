@@ -196,32 +196,36 @@ def churn_label_history(
 ) -> DataFrame:
     """Churn labels recomputed at each cutoff from the rows created before its as-of date.
 
-    All cutoffs run in one plan: every row is copied once per cutoff whose as-of
-    date it precedes, and the customer key becomes the pair (cutoff, user). Each
-    step then groups, windows and joins on that pair exactly as it does on a plain
-    user id, so the cutoffs never see each other's rows.
+    What precedes an event never depends on later ones, so the timeline is ordered once
+    for all cutoffs. Each gap and each transaction is counted at the first cutoff that
+    sees it, and only these per-user summaries (a count for each different gap, one date) are
+    handed on to the later cutoffs. There the customer key becomes the pair (cutoff, user),
+    and the label steps run on it exactly as on a plain user id.
     """
-    cutoffs = cutoffs or month_starts(HISTORY_FIRST_CUTOFF, HISTORY_LAST_CUTOFF)
+    cutoffs = sorted(cutoffs or month_starts(HISTORY_FIRST_CUTOFF, HISTORY_LAST_CUTOFF))
     all_cutoffs = F.array(*[F.lit(c) for c in cutoffs])
+    seen_by = F.filter(all_cutoffs, lambda c: F.col("created_date") < F.date_add(c, as_of_days).cast("timestamp_ntz"))
 
-    def per_cutoff(df: DataFrame) -> DataFrame:
-        kept = F.filter(
-            all_cutoffs,
-            lambda c: F.col("created_date") < F.date_add(c, as_of_days).cast("timestamp_ntz"),
-        )
-        return (
-            df.withColumn("_cutoff", F.explode(kept))
-            .withColumn("user_id", F.struct(F.col("_cutoff").alias("cutoff"), F.col("user_id").alias("id")))
-            .drop("_cutoff")
-        )
+    def at_each_cutoff(df: DataFrame, since: Column) -> DataFrame:
+        """Copies ``df`` to every cutoff from ``since`` on."""
+        later = F.explode(F.filter(all_cutoffs, lambda c: c >= since))
+        copied = df.withColumn("_cutoff", later)
+        return copied.withColumn("user_id", F.struct(F.col("_cutoff").alias("cutoff"), F.col("user_id").alias("id"))).drop("_cutoff")
+
+    first = F.get(seen_by, F.lit(0))
+    linked = timeline.linked_timeline(churn_ops.churn_events(users, transactions, notifications), bucket_minutes)
+    gaps = at_each_cutoff(churn_ops.gap_histogram(linked, first=first), F.col("first"))
+    threshold = churn_ops.threshold_from_gaps(gaps.groupBy("user_id", "gap").agg(F.sum("_cnt").alias("_cnt")))
+
+    last_day = F.max(F.to_date("created_date")).alias("last_action_date")
+    last = spend.completed(transactions).groupBy("user_id", first.alias("first")).agg(last_day)
+    last = at_each_cutoff(last, F.col("first")).groupBy("user_id").agg(F.max("last_action_date").alias("last_action_date"))
+    u = at_each_cutoff(users.select("user_id", "created_date"), first)
+    activity = u.select("user_id", profile.signup_cohort(F.col("created_date")).alias("cohort")).join(last, "user_id", "left")
 
-    u, t, n = per_cutoff(users), per_cutoff(transactions), per_cutoff(notifications)
-    threshold = churn_ops.churn_threshold(churn_ops.churn_events(u, t, n), bucket_minutes)
     cutoff = F.col("user_id.cutoff")
-    labels = churn_ops.churn_labels(
-        threshold, profile.activity_dates(u, t), u, as_of=F.date_add(cutoff, as_of_days), cutoff=cutoff
-    )
-    present = labels.join(u.select("user_id"), "user_id", "left_semi")
+    labels = churn_ops.churn_labels(threshold, activity, u, as_of=F.date_add(cutoff, as_of_days), cutoff=cutoff)
+    present = labels.filter(F.col("created_date").isNotNull())
     return present.select(
         F.col("user_id.cutoff").alias("cutoff"),
         F.col("user_id.id").alias("user_id"),
