@@ -20,7 +20,7 @@ from banklens.sources.storage import list_names, materialize
 
 BUCKET = "_bucket"
 #: Buckets of a table that is cut by a hash; one should hold no more than a few gigabytes.
-HASH_BUCKETS = 32
+HASH_BUCKETS = 16
 
 
 def hash_bucket(keys: Sequence[str], buckets: int = HASH_BUCKETS) -> Column:
@@ -79,6 +79,9 @@ class BucketedTable:
         Returns the manifest to commit and the touched buckets. Only their names pass
         through the driver.
         """
+        if not self.folders(manifest):
+            manifest = self.replace(manifest, [], combine(arrived.sparkSession.createDataFrame([], self.schema), arrived))
+            return manifest, list(self.folders(manifest))
         arrived = materialize(arrived.select(*self.schema.names), "arrived")
         touched = self.buckets_of(arrived)
         if not touched:
