@@ -125,7 +125,8 @@ def test_forecast_matches_brute_force(spark, small_dir):
 
 def test_uplift_and_lifetime_value_are_well_formed(spark, small_dir):
     up = jobs.notification_uplift(spark, small_dir).collect()
-    assert up and all(0 <= r["conversion_rate"] <= 1 and 0 <= r["baseline_rate"] <= 1 for r in up)
+    assert up and all(0 <= r["conversion_rate"] <= 1 and 0 <= r["matched"] <= r["notifications"] for r in up)
+    assert all(0 <= r["baseline_rate"] <= 1 for r in up if r["matched"])
     clv = jobs.customer_lifetime_value(spark, small_dir)
     users = Tables(spark, small_dir).users.count()
     assert clv.count() == users
@@ -164,3 +165,36 @@ def test_uplift_conversions_match_brute_force(spark, small_dir):
         "WHERE transactions_state = 'COMPLETED' AND user_id IN (SELECT user_id FROM users)) GROUP BY 1"
     ).fetchall()
     assert got == {reason: n for reason, n in rows}
+
+
+def test_uplift_is_near_zero_without_an_effect(spark):
+    """Made-up customers of very different habits; only WORKS makes some of them pay."""
+    import datetime as dt
+    import random
+
+    rng = random.Random(7)
+    start, hour = dt.datetime(2019, 1, 1), dt.timedelta(hours=1)
+    users, paid, sent = [], [], []
+    for user in range(400):
+        users.append((user, start))
+        share = rng.choice([0.02, 0.2, 0.7])
+        paid += [(user, start + hour * (24 * day + rng.randint(0, 23))) for day in range(90) if rng.random() < share]
+        for day in range(5, 80, 25):
+            reason, at = rng.choice(["WORKS", "NOTHING"]), start + hour * (24 * day + 9)
+            sent.append((user, at, reason))
+            if reason == "WORKS" and rng.random() < 0.5:
+                paid.append((user, at + 2 * hour))
+    found = models.notification_uplift(
+        spark.createDataFrame(users, "user_id long, created_date timestamp_ntz"),
+        spark.createDataFrame([(*p, "COMPLETED") for p in paid], "user_id long, created_date timestamp_ntz, transactions_state string"),
+        spark.createDataFrame(sent, "user_id long, created_date timestamp_ntz, reason string"),
+    )
+    uplift = {r.reason: r.uplift for r in found.collect()}
+    assert abs(uplift["NOTHING"]) < 0.06 and 0.25 < uplift["WORKS"] < 0.45
+
+
+def test_forecast_ignores_rows_from_the_future(spark, small_dir):
+    t = Tables(spark, small_dir)
+    ahead = t.transactions.limit(1).withColumns({"created_date": F.lit("2031-01-01").cast("timestamp_ntz"), "transactions_state": F.lit("COMPLETED")})
+    before, after = (sorted(map(tuple, models.next_month_spend_forecast(x, t.users).collect())) for x in (t.transactions, t.transactions.unionByName(ahead)))
+    assert before == after and any(r[-1] > 0 for r in before)
