@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from banklens.operators import campaigns, history, inactivity, models, quality, reports, sketches, survival
+from banklens.operators import campaigns, churn_features, history, inactivity, models, month_close, quality, reports, sketches, survival
 from banklens.plans import loads, products, publish, refresh
 from banklens.plans.products import Lifecycle
 from banklens.sources.schemas import NOTIFICATIONS, TRANSACTIONS, Tables, table_path
@@ -468,3 +468,26 @@ def inactivity_early_warning(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inactivity_warning_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the warnings of the backtest date came true, beside one chance for everyone."""
     return _silence_warnings(spark, tables_dir)[1]
+
+
+FEATURE_CUTOFFS = products.month_starts(dt.date(2018, 2, 1), dt.date(2019, 4, 1))
+
+
+def churn_feature_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return churn_features.churn_feature_history(t.users, t.transactions, t.notifications, t.user_changes, FEATURE_CUTOFFS)
+
+
+def month_end_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return month_close.month_end_completeness(Tables(spark, tables_dir).transactions)
+
+
+def monthly_spend_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return month_close.monthly_spend_bridge(Tables(spark, tables_dir).transactions)
+
+
+def product_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the products and checks them; a control that doesn't match fails the run."""
+    t, root = Tables(spark, tables_dir), scratch_path(spark, "reconciliation")
+    refresh.lifecycle_refresh(spark, t, root)
+    return refresh.product_reconciliation(spark, t, root)

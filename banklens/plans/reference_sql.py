@@ -7,7 +7,7 @@ to each operator.
 
 from __future__ import annotations
 
-from banklens.operators import churn, engagement, history, inputs, profile, quality, reports, scoring, spend, survival, timeline
+from banklens.operators import churn, churn_features, engagement, history, inputs, month_close, profile, quality, reports, scoring, spend, survival, timeline
 from banklens.plans import products
 
 
@@ -27,6 +27,10 @@ def all_sql() -> dict[str, str]:
         "timeline_transitions": timeline.TIMELINE_TRANSITIONS_SQL,
         "churn_threshold": threshold,
         "churn_labels": labels,
+        "churn_feature_history": churn_features.CHURN_FEATURE_HISTORY_SQL,
+        "month_end_completeness": month_close.MONTH_END_COMPLETENESS_SQL,
+        "monthly_spend_bridge": month_close.MONTHLY_SPEND_BRIDGE_SQL,
+        "product_reconciliation": quality.product_reconciliation_sql(spend.SPEND_SPLIT_SQL, prof, labels, kpis, score),
         "stream_notification_responses": engagement.NOTIFICATION_RESPONSES_SQL,
         "notification_response_metrics": engagement.NOTIFICATION_RESPONSE_METRICS_SQL,
         "engagement_kpis": kpis,

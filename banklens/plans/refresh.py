@@ -257,3 +257,21 @@ def source_validation(spark: SparkSession, tables: Tables, quarantine_root: str)
         t.users, t.devices, t.transactions, t.notifications, t.user_changes, t.country_code
     )
 
+
+class ProductMismatch(RuntimeError):
+    """A published product differs from the control totals of the raw tables."""
+
+
+def product_reconciliation(spark: SparkSession, tables: Tables, root: str) -> DataFrame:
+    """Compare the products published under ``root`` with control totals from the raw tables.
+
+    The products are read as published. The comparison is published too, before a
+    difference stops the run.
+    """
+    published = {name: publish.read_published(spark, root, name) for name in PRODUCTS}
+    publish.publish(spark, root, {"reconciliation": quality.reconcile(published, tables)})
+    compared = publish.read_published(spark, root, "reconciliation")
+    wrong = [f"{r.product} {r.control}: {r.product_value} instead of {r.source_value}" for r in compared.filter("matches = 0").collect()]
+    if wrong:
+        raise ProductMismatch("; ".join(sorted(wrong)))
+    return compared

@@ -243,6 +243,18 @@ def test_refresh_leaves_untouched_customers_alone(spark, small_dir, workdir):
         assert 1 <= len(rewritten) <= 3 < len(before[p]["buckets"])
 
 
+def test_a_lost_product_row_fails_the_reconciliation(spark, small_dir, workdir):
+    import pytest
+
+    tables = Tables(spark, small_dir)
+    refresh.lifecycle_refresh(spark, tables, workdir)
+    assert {r.matches for r in refresh.product_reconciliation(spark, tables, workdir).collect()} == {1}
+    split = publish.read_published(spark, workdir, "spend_split")
+    publish.publish(spark, workdir, {"spend_split": split.where(F.col("user_id") != split.first().user_id)})
+    with pytest.raises(refresh.ProductMismatch, match="spend_split global_amount.*spend_split rows"):
+        refresh.product_reconciliation(spark, tables, workdir)
+
+
 def _damage_next_manifest(root):
     """Leave behind what a stop while writing a manifest can leave: an empty and a half-written file."""
     folder = f"{root}/{publish.MANIFESTS}"
