@@ -131,14 +131,13 @@ class Lifecycle:
 
     @cached_property
     def shared_profile(self) -> DataFrame:
-        """The profile written to the checkpoint folder: indicators and scores both read it."""
+        """The profile written to the checkpoint folder, for the scores and the indicators they need."""
         return materialize(self.user_profile)
 
     @cached_property
     def engagement_kpis(self) -> DataFrame:
-        return engagement_ops.engagement_kpis(
-            self.notification_response_metrics, self.shared_profile, self.foreign_country_count
-        )
+        profile = self.__dict__.get("shared_profile", self.user_profile)
+        return engagement_ops.engagement_kpis(self.notification_response_metrics, profile, self.foreign_country_count)
 
     @cached_property
     def scoring_kpis(self) -> DataFrame:
@@ -156,7 +155,8 @@ class Lifecycle:
 
     @cached_property
     def engagement_score(self) -> DataFrame:
-        return scoring.engagement_score(self.scoring_kpis, self.shared_profile)
+        profile = self.shared_profile  # written first, so that the indicators read it too
+        return scoring.engagement_score(self.scoring_kpis, profile)
 
     def product(self, name: str) -> DataFrame:
         if name not in PRODUCTS:
