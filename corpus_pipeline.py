@@ -35,7 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "place")).alias("first")
     by_text = docs.select("doc_id", key.alias("key"), place).groupBy("key").agg(first)
     kept = by_text.join(groups, "key").groupBy("component_id").agg(F.min("first").alias("first")).select("first.place")
-    return docs.select("*", place).join(kept, "place", "left_semi").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), place)  # packed, as a column of docs may have any name
+    return rows.join(kept, "place", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def test_rows_without_or_with_shared_ids(spark, workdir):
         (1, text), (1, text), (1, other), (None, text), (None, near), (None, more), (None, more), (5, near),
         (6, leak), (6, "clean text under the same id"), (None, leak + " again"), (7, None), (8, None), (9, ""), (None, None), (None, None),
     ]
-    spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string").repartition(3).write.parquet(f"{workdir}/documents")
+    clashing = "place string, key int, row int, first int, component_id int, no_id int"
+    spark.createDataFrame([(i, t, "s", "x", 1, 2, 3, 4, 5) for i, t in rows], f"doc_id long, text string, source string, {clashing}").repartition(3).write.parquet(f"{workdir}/documents")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
     docs = spark.read.parquet(f"{workdir}/documents")
     found = [(r.doc_id, r.text) for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, workdir).collect()]
