@@ -14,7 +14,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from banklens.llm.common import read_table
@@ -95,59 +95,132 @@ def _shingle_rows(n_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return run
 
 
-def _can_link(members: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """The rows of ``members`` whose node has enough shingles in common with the others to link at all.
+def _group_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of equal keys in sorted batches; a node that is alone with its key is left out.
 
-    A shingle that no other member has is lost for every link. What remains bounds the
-    similarity to even the smallest set in the node's buckets.
+    The first and last run of a batch may go on in another one, so they stay in any case.
     """
-    known = texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    shingles = known.mapInArrow(_shingle_rows(n_words), "node long, shingle long")
+    for batch in batches:
+        key = batch["key"].to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
+        lengths = np.diff(np.append(starts, len(key)))
+        stay = lengths > 1
+        stay[:1] = stay[-1:] = True
+        rows = batch.filter(pa.array(np.repeat(stay, lengths)))
+        members = pa.StructArray.from_arrays([rows[name] for name in ("rank", "node")], ["rank", "node"])
+        bounds = pa.array(np.concatenate([[0], np.cumsum(lengths[stay])]).astype(np.int32))
+        yield pa.RecordBatch.from_arrays([pa.array(key[starts[stay]]), pa.ListArray.from_arrays(bounds, members)], ["key", "members"])
+
+
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """The buckets that several nodes share, each with its ``lowest`` member by (rank, node).
+
+    A bucket is a few rows of ``members``, at most an Arrow batch of them in each. Its
+    rows may lie in several partitions, so no bucket is too large for a task.
+    """
+    keys = nodes.select("node", "rank", "right", F.explode("left").alias("l")).select("node", "rank", "l", F.explode("right").alias("r"))
+    keys = keys.select(F.xxhash64("l", "r").alias("key"), "rank", "node")
+    runs = keys.repartitionByRange("key", "node").sortWithinPartitions("key")
+    runs = materialize(runs.mapInArrow(_group_keys, "key long, members array<struct<rank: long, node: long>>"), "runs")
+    lowest = runs.groupBy("key").agg(F.min(F.array_min("members")).alias("lowest"), F.sum(F.size("members")).alias("n"))
+    return runs.join(lowest.where("n > 1").drop("n"), "key")
+
+
+def _can_link(nodes: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """The nodes that may link with another one in their buckets; ``rank`` counts the shingles that only they have.
+
+    Such a shingle is lost for every link. What remains bounds the similarity to even the
+    ``smallest`` set in the node's buckets.
+    """
+    shingles = texts.mapInArrow(_shingle_rows(n_words), "node long, shingle long")
     single = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
-    lost = single.groupBy("node").agg(F.count("*").alias("lost"))
-    smallest = materialize(members.groupBy("key").agg(F.min("size").alias("smallest")), "smallest")
-    nodes = members.join(smallest, "key").groupBy("node", "size").agg(F.min("smallest").alias("smallest")).join(lost, "node", "left")
-    common = F.col("size") - F.coalesce("lost", F.lit(0))
-    partner = F.greatest("smallest", F.ceil(F.col("size") * percent / 100))
-    able = nodes.where(100 * common >= percent * (F.col("size") + partner - common)).select("node")
-    return materialize(members.join(materialize(able, "able"), "node"), "members")
+    lost = materialize(single.groupBy("node").agg(F.count("*").alias("rank")), "lost")
+    found = nodes.join(lost, "node", "left").withColumn("rank", F.coalesce("rank", F.lit(0)))
+    common, size = F.col("n_shingles") - F.col("rank"), F.col("n_shingles")
+    partner = F.greatest("smallest", F.ceil(size * percent / 100))
+    return materialize(found.where(100 * common >= percent * (size + partner - common)), "able")
+
+
+def _differences(n_words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For pairs of a center and a node: the shingles that only one of them has.
+
+    Let D(x) be these shingles for node x, and k = (100 - percent) / (100 + percent). Sets
+    x and y are similar enough when they differ in at most k (|x| + |y|) shingles, and
+    they differ exactly where D(x) and D(y) do. If y is not linked to the center c, a
+    link therefore needs more than (|D(x)| + k (|c| - |x|)) / 2 shingles in both D(x) and
+    D(y); otherwise at least (|D(x)| - k (|c| + |x|)) / 2, and one. So one of the first
+    ``far`` or ``close`` shingles of D(x), in an order common to all nodes, is in D(y) too.
+    """
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _ARROW_ROWS):
+                part = batch.slice(at, _ARROW_ROWS)
+                centers, nodes = shingle_sets(part["text_a"], n_words), shingle_sets(part["text_b"], n_words)
+                unlike = [np.setxor1d(c, x, assume_unique=True) for c, x in zip(centers, nodes, strict=True)]
+                c, x, d = (np.array([len(s) for s in sets], np.int64) for sets in (centers, nodes, unlike))
+                far = d - ((100 + percent) * d + (100 - percent) * (c - x)) // (2 * (100 + percent))
+                least = -(((100 - percent) * (c + x) - (100 + percent) * d) // (2 * (100 + percent)))
+                columns = [part["a"].to_numpy(), part["b"].to_numpy(), d, far, d + 1 - np.maximum(1, least)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(np.repeat(column, d)) for column in columns), pa.array(np.concatenate(unlike).view(np.int64))],
+                    ["center", "node", "n_unlike", "far", "close", "shingle"],
+                )
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The rows of ``members`` in buckets that hold more than one component."""
-    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return materialize(members.join(materialize(mixed.select("key"), "mixed"), "key"), "members")
+    return run
 
 
-def _link_buckets(members: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """Components of all documents that share buckets: ``node`` and ``component``.
+def _missing_candidates(pairs: DataFrame, labels: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that met the same center and may still be linked.
 
-    Each round compares a few pivots of every bucket with the members of other
-    components, then retires the pivots and all members that cannot link any more. A
-    bucket is done when one component is left in it. So no link between different
-    components is lost, while a large group of copies costs a few comparisons for each
-    copy instead of one for each pair.
+    ``pairs`` has each center and the nodes compared with it. Copies of one text agree in
+    nearly all shingles, so buckets of common shingles would hold them all. Where they
+    differ from the center they have little in common, so pairs are looked up there, by
+    their rarest differences.
+    """
+    component = F.coalesce("component", "node")
+    placed = pairs.join(labels, "node", "left").select("center", "node", component.alias("component"))
+    of_center = labels.select(F.col("node").alias("center"), F.col("component").alias("home"))
+    placed = materialize(placed.join(of_center, "center", "left").withColumn("home", F.coalesce("home", "center")), "placed")
+    mixed = placed.groupBy("center").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = materialize(placed.join(materialize(mixed.select("center"), "mixed"), "center"), "placed")
+    a, b = (texts.select(F.col("doc_id").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
+    both = placed.select(F.col("center").alias("a"), F.col("node").alias("b")).join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
+    unlike = "center long, node long, n_unlike long, far long, close long, shingle long"
+    unlike = materialize(both.mapInArrow(_differences(n_words, percent), unlike), "unlike")
+    counts = materialize(unlike.groupBy("center", "shingle").agg(F.count("*").alias("n")).where("n > 1"), "counts")
+    each = Window.partitionBy("center", "node")
+    # Differences that no other node has come first; they only use up places.
+    place = F.col("n_unlike") - F.count("*").over(each) + F.row_number().over(each.orderBy("n", "shingle"))
+    rare = unlike.join(counts, ["center", "shingle"]).withColumn("place", place).where("place <= greatest(far, close)")
+    rare = rare.join(placed, ["center", "node"]).withColumn("outside", F.col("component") != F.col("home"))
+    rare = rare.withColumn("early", F.col("place") <= F.col("far")).where("early or (outside and place <= close)")
+    rare = materialize(rare.select("center", "shingle", "node", "component", "outside", "early", "place", "close"), "rare")
+    x, y = rare.where("outside").alias("x"), rare.where("early").alias("y")
+    met = x.join(y, ["center", "shingle"]).where("x.component != y.component")
+    met = met.where("(y.outside and x.early and x.node < y.node) or (not y.outside and x.place <= x.close)")
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def _link_nodes(nodes: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """Components of all nodes that share buckets: ``node`` and ``component``.
+
+    Every bucket has a center, the member with the fewest shingles of its own. All
+    members are compared with it, which links nearly all copies of a text. Members that
+    are still apart are then looked up by what sets them off from the center. So no link
+    between different components is lost, and a large group of copies costs a few
+    comparisons for each copy instead of one for each pair.
     """
-    spark = members.sparkSession
-    labels = spark.createDataFrame([], "node long, component long")
-    compared = spark.createDataFrame([], "a long, b long")
-    members, pivots_each = members.withColumn("component", F.col("node")), 1
-    while not members.isEmpty():
-        slot = F.pmod(F.xxhash64("node"), F.lit(pivots_each))
-        pivots = members.groupBy("key", slot).agg(F.min(F.struct(F.xxhash64(F.lit(pivots_each), "node"), "node", "component")).alias("pivot"))
-        pivots = materialize(pivots.select("key", "pivot.node", "pivot.component").toDF("key", "pivot", "pivot_component"), "pivots")
-        pairs = members.join(pivots, "key").where("component != pivot_component")
-        pairs = pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        pairs = materialize(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        compared = compared.unionByName(pairs)
-        labels = connected_components(_confirmed(pairs, texts, n_words, percent).unionByName(labels.toDF("a", "b")))
-        rest = members.drop("component").join(pivots.select("key", F.col("pivot").alias("node")), ["key", "node"], "left_anti")
-        rest = rest.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        members = _open_buckets(materialize(rest, "members"))
-        if not members.isEmpty():
-            members = _open_buckets(_can_link(members, texts, n_words, percent))
-        pivots_each *= 8
-    return labels
+    members = _buckets(nodes.withColumn("rank", F.col("n_shingles"))).select(F.explode("members.node").alias("node"), "lowest.rank")
+    shared = materialize(members.groupBy("node").agg(F.min("rank").alias("smallest")), "shared")
+    texts = materialize(docs.join(shared.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "texts")
+    able = _can_link(nodes.join(shared, "node"), texts, n_words, percent)
+    pairs = _buckets(able).select(F.col("lowest.node").alias("center"), F.explode("members.node").alias("node"))
+    pairs = materialize(pairs.where("center != node").distinct(), "pairs")
+    links = _confirmed(pairs.toDF("a", "b"), texts, n_words, percent)
+    labels = connected_components(links)
+    missing = materialize(_missing_candidates(pairs, labels, texts, n_words, percent), "candidates")
+    return connected_components(_confirmed(missing, texts, n_words, percent).unionByName(labels.toDF("a", "b")))
 
 
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, miss: float = 2e-4) -> DataFrame:
@@ -174,14 +247,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, miss:
         F.min("doc_id").alias("node"), F.first("left").alias("left"), F.first("right").alias("right")
     )
     nodes = materialize(nodes.where("node is not null"), "nodes")
-    size = F.col("n_shingles").alias("size")
-    keys = nodes.select("node", size, "right", F.explode("left").alias("l")).select("node", "size", "l", F.explode("right").alias("r"))
-    keys = keys.select(F.xxhash64("l", "r").alias("key"), "node", "size")
-    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = materialize(keys.join(materialize(shared.select("key"), "shared"), "key"), "members")
-    candidates = materialize(members.select(F.col("node").alias("doc_id")).distinct(), "candidates")
-    texts = materialize(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi"), "texts")
-    labels = materialize(_link_buckets(members, texts, n_words, percent), "labels")
+    labels = materialize(_link_nodes(nodes, docs.select("doc_id", "text"), n_words, percent), "labels")
     grouped = nodes.select(*same_set, "node").join(labels, "node", "left")
     grouped = materialize(grouped.select(*same_set, F.coalesce("component", "node").alias("component_id")), "groups")
     found = signed.select("doc_id", *same_set).join(grouped, same_set, "left")
