@@ -161,10 +161,10 @@ def _differences(n_words: int, percent: int) -> Callable[[Iterator[pa.RecordBatc
                 c, x, d = (np.array([len(s) for s in sets], np.int64) for sets in (centers, nodes, unlike))
                 far = d - ((100 + percent) * d + (100 - percent) * (c - x)) // (2 * (100 + percent))
                 least = -(((100 - percent) * (c + x) - (100 + percent) * d) // (2 * (100 + percent)))
-                columns = [part["a"].to_numpy(), part["b"].to_numpy(), d, far, d + 1 - np.maximum(1, least)]
+                columns = [part["a"].to_numpy(), part["b"].to_numpy(), x, d, far, d + 1 - np.maximum(1, least)]
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array(np.repeat(column, d)) for column in columns), pa.array(np.concatenate(unlike).view(np.int64))],
-                    ["center", "node", "n_unlike", "far", "close", "shingle"],
+                    ["center", "node", "size", "n_unlike", "far", "close", "shingle"],
                 )
 
     return run
@@ -186,7 +186,7 @@ def _missing_candidates(pairs: DataFrame, labels: DataFrame, texts: DataFrame, n
     placed = materialize(placed.join(materialize(mixed.select("center"), "mixed"), "center"), "placed")
     a, b = (texts.select(F.col("doc_id").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
     both = placed.select(F.col("center").alias("a"), F.col("node").alias("b")).join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
-    unlike = "center long, node long, n_unlike long, far long, close long, shingle long"
+    unlike = "center long, node long, size long, n_unlike long, far long, close long, shingle long"
     unlike = materialize(both.mapInArrow(_differences(n_words, percent), unlike), "unlike")
     counts = materialize(unlike.groupBy("center", "shingle").agg(F.count("*").alias("n")).where("n > 1"), "counts")
     each = Window.partitionBy("center", "node")
@@ -195,10 +195,14 @@ def _missing_candidates(pairs: DataFrame, labels: DataFrame, texts: DataFrame, n
     rare = unlike.join(counts, ["center", "shingle"]).withColumn("place", place).where("place <= greatest(far, close)")
     rare = rare.join(placed, ["center", "node"]).withColumn("outside", F.col("component") != F.col("home"))
     rare = rare.withColumn("early", F.col("place") <= F.col("far")).where("early or (outside and place <= close)")
-    rare = materialize(rare.select("center", "shingle", "node", "component", "outside", "early", "place", "close"), "rare")
+    rare = materialize(rare.select("center", "shingle", "node", "component", "outside", "early", "place", "close", "size", "n_unlike"), "rare")
     x, y = rare.where("outside").alias("x"), rare.where("early").alias("y")
     met = x.join(y, ["center", "shingle"]).where("x.component != y.component")
     met = met.where("(y.outside and x.early and x.node < y.node) or (not y.outside and x.place <= x.close)")
+    # At the first difference that both have, enough must be left in both for the rest of what a link needs.
+    most = 1 + F.least(F.col("x.n_unlike") - F.col("x.place"), F.col("y.n_unlike") - F.col("y.place"))
+    unlike, size = F.col("x.n_unlike") + F.col("y.n_unlike"), F.col("x.size") + F.col("y.size")
+    met = met.where(2 * (100 + percent) * most >= (100 + percent) * unlike - (100 - percent) * size)
     return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
