@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from banklens.llm.common import read_table
+from banklens.llm.common import read_table, small_batches
 from banklens.llm.components import connected_components
 from banklens.llm.shingles import mix, shingle_sets
 from banklens.sources.storage import materialize
@@ -26,6 +26,8 @@ from banklens.sources.storage import materialize
 BAND_SIZE = 2
 
 _ARROW_ROWS = 500
+#: Pairs of whole texts that are handed to Python at once.
+PAIRED_TEXTS = 200
 
 
 def bands_per_side(percent: int, miss: float) -> int:
@@ -78,9 +80,11 @@ def _similar(n_words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]],
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+    """The pairs (a, b) whose whole shingle sets are similar enough, written once."""
     a, b = (texts.select(F.col("doc_id").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar(n_words, percent), "a long, b long")
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
+    with small_batches(texts.sparkSession, PAIRED_TEXTS):
+        return materialize(both.mapInArrow(_similar(n_words, percent), "a long, b long"), "similar")
 
 
 def _shingle_rows(n_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -187,7 +191,8 @@ def _missing_candidates(pairs: DataFrame, labels: DataFrame, texts: DataFrame, n
     a, b = (texts.select(F.col("doc_id").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
     both = placed.select(F.col("center").alias("a"), F.col("node").alias("b")).join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
     unlike = "center long, node long, size long, n_unlike long, far long, close long, shingle long"
-    unlike = materialize(both.mapInArrow(_differences(n_words, percent), unlike), "unlike")
+    with small_batches(texts.sparkSession, PAIRED_TEXTS):
+        unlike = materialize(both.mapInArrow(_differences(n_words, percent), unlike), "unlike")
     counts = materialize(unlike.groupBy("center", "shingle").agg(F.count("*").alias("n")).where("n > 1"), "counts")
     each = Window.partitionBy("center", "node")
     # Differences that no other node has come first; they only use up places.

@@ -154,6 +154,24 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == [(i, len(s), find(i), find(i) == i) for i, s in enumerate(sets)]
 
 
+def test_paired_texts_reach_python_in_small_batches(spark, monkeypatch):
+    def all_alike(n_words, percent):
+        def run(batches):
+            for batch in batches:
+                assert batch.num_rows <= 20
+                yield batch.select(["a", "b"])
+
+        return run
+
+    monkeypatch.setattr(near_duplicates, "PAIRED_TEXTS", 20)
+    monkeypatch.setattr(near_duplicates, "_similar", all_alike)
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    base = " ".join(f"w{i}" for i in range(100))
+    found = near_duplicates.near_duplicates(frame(spark, [f"{base} e{i % 150}" for i in range(300)]))
+    assert found.where("kept").count() == 1
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == usual
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 50), (50, 100)], "a long, b long")
     assert by_id(components.connected_components(links)) == [(i, 1) for i in range(2, 41)] + [(100, 50)]
