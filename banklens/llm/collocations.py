@@ -37,6 +37,8 @@ LEVELS = 4
 CHUNK_BYTES = 1 << 20
 #: Bits of the filter of frequent pairs: so many for each pair, up to 128 MiB for all.
 PAIR_BITS, MOST_BITS = 16, 1 << 30
+#: Bytes of that filter that one group of rows fills.
+BLOCK_BYTES = 1 << 16
 
 COUNTS = "lang string, phrase string, n long"
 _FOLD = bytes.maketrans(string.ascii_uppercase.encode() + SEPARATORS, string.ascii_lowercase.encode() + b"." * len(SEPARATORS))
@@ -190,9 +192,16 @@ def _hashes(words: Iterator[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
 
 
-def pair_filter(pairs: DataFrame) -> np.ndarray:
-    """A Bloom filter, as bytes of 8 bits, of the pairs in ``pairs`` (``lang``, ``phrase``)."""
-    bits = 1 << min(MOST_BITS.bit_length() - 1, max(10, (PAIR_BITS * pairs.count()).bit_length()))
+def _packed(cells: pa.Table) -> pa.Table:
+    """The cells of one block of the filter as bytes."""
+    block = cells["block"][0].as_py()
+    filled = np.zeros(BLOCK_BYTES, np.uint8)
+    filled[cells["cell"].to_numpy() - block * BLOCK_BYTES] = cells["bit"].to_numpy()
+    return pa.table({"block": [block], "filled": [filled.tobytes()]})
+
+
+def filter_blocks(pairs: DataFrame, bits: int) -> DataFrame:
+    """The parts of a Bloom filter of ``pairs`` (``lang``, ``phrase``) that are not empty, ``BLOCK_BYTES`` in each."""
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,9 +212,21 @@ def pair_filter(pairs: DataFrame) -> np.ndarray:
                 places = np.concatenate(_pair_bits(lang, *map(_hashes, zip(*words)), bits)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(places >> 3), pa.array(1 << (places & 7))], ["cell", "bit"])
 
-    found = pairs.select("lang", "phrase").mapInArrow(cells, "cell long, bit long").groupBy("cell").agg(F.bit_or("bit").alias("bit")).toPandas()
+    found = pairs.select("lang", "phrase").mapInArrow(cells, "cell long, bit long").groupBy("cell").agg(F.bit_or("bit").alias("bit"))
+    block = F.floor(F.col("cell") / BLOCK_BYTES).alias("block")
+    return found.select(block, "cell", "bit").groupBy("block").applyInArrow(_packed, "block long, filled binary")
+
+
+def pair_filter(pairs: DataFrame) -> np.ndarray:
+    """A Bloom filter, as bytes of 8 bits, of the pairs in ``pairs`` (``lang``, ``phrase``).
+
+    Tasks put its blocks together, so the driver never holds more than the filter itself.
+    """
+    bits = 1 << min(MOST_BITS.bit_length() - 1, max(10, (PAIR_BITS * pairs.count()).bit_length()))
     filled = np.zeros(bits >> 3, np.uint8)
-    filled[found["cell"].to_numpy(np.int64)] = found["bit"].to_numpy(np.uint8)
+    for row in materialize(filter_blocks(pairs, bits), "pair-filter").toLocalIterator():
+        part = filled[row["block"] * BLOCK_BYTES :][:BLOCK_BYTES]
+        part[:] = np.frombuffer(row["filled"], np.uint8)[: len(part)]
     return filled
 
 

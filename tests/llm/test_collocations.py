@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from banklens.llm import collocations
@@ -43,6 +44,18 @@ def test_collocations_equal_brute_force(spark, monkeypatch, room, burst, chunk):
     assert sorted(map(tuple, found)) == expected and len(expected) > 50
 
 
+def test_pair_filter_reaches_the_driver_in_blocks(spark):
+    pairs = spark.range(20_000).selectExpr("if(id % 2 = 0, 'en', 'é') AS lang", "concat('w', id, ' x', id % 7) AS phrase")
+    filled = collocations.pair_filter(pairs)
+    bits = 8 * len(filled)
+    expected = np.zeros(bits, bool)
+    for lang, phrase in pairs.collect():
+        first, second = (collocations._hashes([word.encode()]) for word in phrase.split())
+        expected[np.concatenate(collocations._pair_bits(lang, first, second, bits)).astype(np.int64)] = True
+    assert (np.unpackbits(filled, bitorder="little") == expected).all()
+    assert collocations.filter_blocks(pairs, bits).count() == len(filled) // collocations.BLOCK_BYTES
+
+
 def test_no_documents(spark):
     assert collocations.find_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
