@@ -2,7 +2,11 @@
 
 import pytest
 
+from banklens.operators import timeline
+from banklens.operators.inputs import build_timeline
 from banklens.plans import jobs
+from banklens.sources.schemas import Tables
+from banklens.sources.storage import materialize
 
 
 def physical(df) -> str:
@@ -54,3 +58,18 @@ def test_no_pairwise_joins_or_python_rows(spark, small_dir, name):
     plan = physical(getattr(jobs, name)(spark, small_dir))
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert node not in plan
+
+
+def test_predecessors_need_one_shuffle_of_all_instants(spark, small_dir):
+    t = Tables(spark, small_dir)
+    instants = materialize(timeline.event_instants(build_timeline(t.users, t.transactions, t.notifications)))
+    usual = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # reuse shows in the plan before it runs
+    try:
+        linked = timeline.link_instants(instants, ranked=False)
+        plan = physical(timeline.label_counts(linked, (timeline.CONSECUTIVE_NOTIF,)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", usual)
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan and "Join" not in plan
+    ranked = timeline.link_instants(instants, bucket_minutes=60).drop("event_rank")
+    assert linked.exceptAll(ranked).count() == ranked.exceptAll(linked).count() == 0
