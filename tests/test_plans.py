@@ -4,7 +4,7 @@ import pytest
 
 from banklens.operators import timeline
 from banklens.operators.inputs import build_timeline
-from banklens.plans import jobs
+from banklens.plans import jobs, products
 from banklens.sources.schemas import Tables
 from banklens.sources.storage import materialize
 
@@ -60,6 +60,13 @@ def test_no_pairwise_joins_or_python_rows(spark, small_dir, name):
         assert node not in plan
 
 
+def test_copies_for_each_cutoff_are_not_broadcast(spark, small_dir):
+    """However few customers there are: their copies are many more than Spark expects."""
+    t = Tables(spark, small_dir)
+    plan = physical(products.churn_label_history(t.users, t.transactions, t.notifications))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_predecessors_need_one_shuffle_of_all_instants(spark, small_dir):
     t = Tables(spark, small_dir)
     instants = materialize(timeline.event_instants(build_timeline(t.users, t.transactions, t.notifications)))
