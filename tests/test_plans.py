@@ -2,7 +2,7 @@
 
 import pytest
 
-from banklens.operators import timeline
+from banklens.operators import churn, engagement, timeline
 from banklens.operators.inputs import build_timeline
 from banklens.plans import jobs, products
 from banklens.sources.schemas import Tables
@@ -80,3 +80,26 @@ def test_predecessors_need_one_shuffle_of_all_instants(spark, small_dir):
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan and "Join" not in plan
     ranked = timeline.link_instants(instants, bucket_minutes=60).drop("event_rank")
     assert linked.exceptAll(ranked).count() == ranked.exceptAll(linked).count() == 0
+
+
+def test_both_orderings_need_one_shuffle_of_all_events(spark, small_dir):
+    t = Tables(spark, small_dir)
+    events = build_timeline(t.users, t.transactions, t.notifications)
+    usual = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        both = engagement.gaps_and_responses(timeline.follow_instants(events))
+        plan = physical(both)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", usual)
+    assert plan.count("FileScan") == 3 and "ReusedExchange" in plan and "Join" not in plan
+    threshold = churn.churn_threshold(events.where("reason is null"))
+    apart = engagement.notification_response_metrics(events, threshold)
+    together = engagement.response_metrics_from_sums(both, churn.threshold_from_gaps(both.where("_cnt > 0")))
+    assert together.exceptAll(apart).count() == apart.exceptAll(together).count() == 0
+
+
+def test_labels_and_indicators_order_the_timeline_once(spark, small_dir):
+    life = products.Lifecycle(Tables(spark, small_dir))
+    for product in (life.churn_labels, life.engagement_kpis):
+        assert "Window" not in physical(product)
