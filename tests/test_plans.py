@@ -103,3 +103,10 @@ def test_labels_and_indicators_order_the_timeline_once(spark, small_dir):
     life = products.Lifecycle(Tables(spark, small_dir))
     for product in (life.churn_labels, life.engagement_kpis):
         assert "Window" not in physical(product)
+
+
+def test_transitions_write_no_table_of_instants(spark, small_dir):
+    """Ordering reads the events that are dealt out already; of the instants only what the join needs is shuffled."""
+    t = Tables(spark, small_dir)
+    plan = physical(products.Lifecycle(t).transitions)
+    assert "transactions.parquet" in plan and "banklens-step" not in plan
