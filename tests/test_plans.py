@@ -2,7 +2,7 @@
 
 import pytest
 
-from banklens.operators import churn, engagement, timeline
+from banklens.operators import churn, engagement, quality, timeline
 from banklens.operators.inputs import build_timeline
 from banklens.plans import jobs, products
 from banklens.sources.schemas import Tables
@@ -110,3 +110,11 @@ def test_transitions_write_no_table_of_instants(spark, small_dir):
     t = Tables(spark, small_dir)
     plan = physical(products.Lifecycle(t).transitions)
     assert "transactions.parquet" in plan and "banklens-step" not in plan
+
+
+def test_copies_are_counted_without_shuffling_whole_rows(spark):
+    # Made-up rows: the first two differ only in which column is NULL.
+    rows = spark.createDataFrame([(None, "x"), ("x", None), ("x", None)], "city string, reason string")
+    report = quality.duplicate_delivery_report(made_up=rows)
+    assert [tuple(r) for r in report.collect()] == [("made_up", 3, 2, 1, 2)]
+    assert "hashpartitioning(city" not in physical(report)
