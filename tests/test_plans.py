@@ -67,6 +67,13 @@ def test_copies_for_each_cutoff_are_not_broadcast(spark, small_dir):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_gaps_of_each_cutoff_keep_their_partitions(spark, small_dir):
+    """Merged by size, they would put very many short rows into one task's memory."""
+    t = Tables(spark, small_dir)
+    plan = physical(products.churn_label_history(t.users, t.transactions, t.notifications))
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_predecessors_need_one_shuffle_of_all_instants(spark, small_dir):
     t = Tables(spark, small_dir)
     instants = materialize(timeline.event_instants(build_timeline(t.users, t.transactions, t.notifications)))
