@@ -222,7 +222,9 @@ def _link_nodes(nodes: DataFrame, docs: DataFrame, n_words: int, percent: int) -
     """
     members = _buckets(nodes.withColumn("rank", F.col("n_shingles"))).select(F.explode("members.node").alias("node"), "lowest.rank")
     shared = materialize(members.groupBy("node").agg(F.min("rank").alias("smallest")), "shared")
-    texts = materialize(docs.join(shared.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "texts")
+    texts = docs.join(shared.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    # Copies under one id would meet all copies of the other text each time two ids are compared.
+    texts = materialize(texts.dropDuplicates(["doc_id", "text"]), "texts")
     able = _can_link(nodes.join(shared, "node"), texts, n_words, percent)
     pairs = _buckets(able).select(F.col("lowest.node").alias("center"), F.explode("members.node").alias("node"))
     pairs = materialize(pairs.where("center != node").distinct(), "pairs")

@@ -14,6 +14,7 @@ import pytest
 from banklens.llm import (
     components, decontamination, fingerprints, lines, mixing, near_duplicates, quality, repeats, suffix_sort, tokens, toxicity, training, urls,
 )
+from banklens.sources.storage import materialize
 
 SCHEMA = "doc_id long, text string, source string"
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -172,6 +173,22 @@ def test_paired_texts_reach_python_in_small_batches(spark, monkeypatch):
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == usual
 
 
+def test_copies_under_one_id_are_compared_once(spark, monkeypatch):
+    compared = []
+
+    def counted(df, label="step"):
+        written = materialize(df, label)
+        if label == "similar":
+            compared.append(written.count())
+        return written
+
+    monkeypatch.setattr(near_duplicates, "materialize", counted)
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(i % 2, text + " end" * (i % 2)) for i in range(60)], "doc_id long, text string")
+    assert set(by_id(near_duplicates.near_duplicates(docs).select("doc_id", "component_id"))) == {(0, 0), (1, 0)}
+    assert compared[0] == 1
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 50), (50, 100)], "a long, b long")
     assert by_id(components.connected_components(links)) == [(i, 1) for i in range(2, 41)] + [(100, 50)]
